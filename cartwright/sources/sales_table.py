@@ -37,16 +37,19 @@ def append_sales(sales: DataFrame, name: str, writer_id: str, batch_id: int = 0)
     Writing the same (writer_id, batch_id) again replaces that batch, so a
     retried or replayed batch never doubles its rows.
     """
+    if not writer_id.replace("-", "").replace("_", "").isalnum():
+        raise ValueError(f"writer id must be alphanumeric: {writer_id!r}")
     spark = sales.sparkSession
-    out = sales.select(*SALES_COLUMNS).withColumn("writer_id", F.lit(writer_id)).withColumn(
-        "batch_id", F.lit(batch_id).cast("bigint")
-    )
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    view = f"_sales_batch_{writer_id}_{int(batch_id)}"
+    sales.select(*SALES_COLUMNS).createOrReplaceTempView(view)
     try:
-        out.write.insertInto(name, overwrite=True)
+        # A static partition spec replaces exactly this batch's partition.
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {name} PARTITION (writer_id = '{writer_id}', batch_id = {int(batch_id)}) "
+            f"SELECT {', '.join(SALES_COLUMNS)} FROM {view}"
+        )
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+        spark.catalog.dropTempView(view)
 
 
 def scan_sales(spark: SparkSession, name: str) -> DataFrame:
