@@ -54,9 +54,9 @@ def user_cart_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carts by number of order lines, with their share of all carts."""
-    h = _unique(spark, data_dir).groupBy("n_lines").agg(F.count(F.lit(1)).alias("carts"))
-    total = h.agg(F.sum("carts").alias("_all"))
-    return h.crossJoin(total).select("n_lines", "carts", (F.col("carts") / F.col("_all")).alias("share"))
+    h = _unique(spark, data_dir).groupBy("n_lines").agg(F.count(F.lit(1)).alias("carts")).persist()
+    total = h.agg(F.sum("carts")).first()[0] or 0
+    return h.select("n_lines", "carts", (F.col("carts") / F.lit(total)).alias("share"))
 
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,16 +259,12 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str, share: float = 0.0
 
     Counting per product is one aggregation with map-side combine, so the
     counts are exact; the cut-off compares each count with the share of the
-    total line count, joined in as a one-row table.
+    total line count.
     """
     lines = ops.sales_lines(_messages(spark, data_dir)).where("productId IS NOT NULL")
-    per_product = lines.groupBy("productId").agg(F.count(F.lit(1)).alias("lines"))
-    total = per_product.agg(F.sum("lines").alias("_all"))
-    return (
-        per_product.crossJoin(total)
-        .where(F.col("lines") >= F.col("_all") * share)
-        .select("productId", "lines")
-    )
+    per_product = lines.groupBy("productId").agg(F.count(F.lit(1)).alias("lines")).persist()
+    total = per_product.agg(F.sum("lines")).first()[0] or 0
+    return per_product.where(F.col("lines") >= F.lit(total * share)).select("productId", "lines")
 
 
 def stratified_cart_sample(

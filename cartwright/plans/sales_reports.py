@@ -59,12 +59,9 @@ def product_revenue_topk(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's share of all revenue."""
     per_cat = _sales(spark, data_dir).groupBy("productCategory").agg(F.sum("totalAmount").alias("revenue"))
-    total = per_cat.agg(F.sum("revenue").alias("_total"))
-    return per_cat.crossJoin(total).select(
-        "productCategory",
-        "revenue",
-        F.when(F.col("_total") != 0, F.col("revenue") / F.col("_total")).alias("share"),
-    )
+    total = per_cat.agg(F.sum("revenue")).first()[0]
+    share = F.col("revenue") / F.lit(total) if total else F.lit(None).cast("double")
+    return per_cat.select("productCategory", "revenue", share.alias("share"))
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,3 +141,17 @@ SELECT productCategory, issueTimeStamp,
 FROM (SELECT productCategory, issueTimeStamp, sum(totalAmount) AS day_revenue
       FROM product_sale GROUP BY productCategory, issueTimeStamp)
 """
+
+
+def sales_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sales table as 0x01-delimited text files and read them back.
+
+    The files go to a fresh folder under the session's checkpoint root; the
+    result is what a reader gets from those files by path, without a catalog.
+    """
+    from cartwright.sources.sales_table import read_sales_text, write_sales_text
+    from cartwright.sources.scratch import scratch_folder
+
+    folder = scratch_folder(spark, "sales-text")
+    write_sales_text(_sales(spark, data_dir), folder)
+    return read_sales_text(spark, folder)
