@@ -27,8 +27,15 @@ def decoded_records(messages: DataFrame, keep: list[str] | None = None) -> DataF
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): exact copies count once."""
-    return df.dropDuplicates(RECORD_KEY)
+    """One row per record: exact copies of a record count once.
+
+    ``df`` holds the record key (topic, partition, offset) and values that
+    depend only on the record, so copies are equal rows.  ``distinct`` then
+    plans as a hash aggregation over whole rows (with map-side combine),
+    where de-duplicating on the key alone would need a sort-based ``first``
+    for array columns.
+    """
+    return df.distinct()
 
 
 def line_total(amount: F.Column, price: F.Column) -> F.Column:
