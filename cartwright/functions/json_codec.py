@@ -165,3 +165,35 @@ def decode_shipping(messages: DataFrame, keep: list[str] | None = None) -> DataF
 def encode_json(record: Column) -> Column:
     """JSON text of a struct, fields in declared order, nulls written as null."""
     return F.to_json(record, {"ignoreNullFields": "false"})
+
+
+def _only_decodable(parsed: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
+    """Rows whose value decoded, with ``keep`` and the typed fields.
+
+    A filter on ``decodable`` would be pushed below the projection that
+    parses the value and repeat the parse once per reference.  Instead each
+    row yields a one-element array when it decoded and null otherwise;
+    ``explode_outer`` and a null check on the element keep the decoded rows,
+    and the check sits above the generator, so each value is parsed once.
+    """
+    names = [k for k in fields if k != "decodable"]
+    one = F.when(fields["decodable"], F.array(F.struct(*[fields[k].alias(k) for k in names])))
+    return (
+        parsed.select(*keep, F.explode_outer(one).alias("_rec"))
+        .where(F.col("_rec").isNotNull())
+        .select(*keep, *[F.col(f"_rec.{k}").alias(k) for k in names])
+    )
+
+
+def decodable_carts(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Only the records whose value decodes as a cart, with the typed cart."""
+    keep = keep if keep is not None else ["partition", "offset"]
+    parsed = messages.select(*keep, parse_cart(F.col("value")).alias("_p"))
+    return _only_decodable(parsed, keep, cart_fields("_p"))
+
+
+def decodable_addresses(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Only the records whose value decodes as a shipping address."""
+    keep = keep if keep is not None else ["partition", "offset"]
+    parsed = messages.select(*keep, parse_shipping(F.col("value")).alias("_p"))
+    return _only_decodable(parsed, keep, shipping_fields("_p"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.functions.json_codec import decode_carts
+from cartwright.functions.json_codec import decodable_carts, decode_carts
 
 RECORD_KEY = ["topic", "partition", "offset"]
 MESSAGE_FIELDS = ["topic", "partition", "offset", "key", "timestamp"]
@@ -51,8 +51,7 @@ def sales_lines(messages: DataFrame) -> DataFrame:
     stay separate sales.  Undecodable records give nothing.
     """
     lines = (
-        decode_carts(messages, keep=RECORD_KEY)
-        .where("decodable")
+        decodable_carts(messages, keep=RECORD_KEY)
         .select(
             *RECORD_KEY,
             F.col("issuedTimestamp").alias("issueTimeStamp"),
@@ -101,9 +100,7 @@ def unique_carts(messages: DataFrame, with_orders: bool = False) -> DataFrame:
     is combined map-side.  With ``with_orders`` the chosen record's orders
     (the unique cart lines) are kept in column ``orders``.
     """
-    d = decode_carts(messages, keep=["partition", "offset", "timestamp"]).where(
-        "decodable AND cardId IS NOT NULL"
-    )
+    d = decodable_carts(messages, keep=["partition", "offset", "timestamp"]).where("cardId IS NOT NULL")
     payload = [
         F.col("timestamp"),
         F.col("partition"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwright.functions.json_codec import decode_shipping
+from cartwright.functions.json_codec import decodable_addresses
 
 ADDRESS_FIELDS = ["address", "city", "zipCode", "state"]
 
@@ -23,8 +23,8 @@ MILLIS_THRESHOLD = 100_000_000_000
 
 def decoded_addresses(messages: DataFrame) -> DataFrame:
     """Decodable shipping records, copies once, with their message fields."""
-    d = decode_shipping(messages, keep=["topic", "partition", "offset", "timestamp"])
-    return d.where("decodable").dropDuplicates(["topic", "partition", "offset"]).drop("decodable")
+    d = decodable_addresses(messages, keep=["topic", "partition", "offset", "timestamp"])
+    return d.distinct()
 
 
 def latest_addresses(addresses: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.days import floor_day
 from cartwright.functions.draws import unit_draw
-from cartwright.functions.json_codec import decode_carts, decode_shipping
+from cartwright.functions.json_codec import decodable_carts, decode_carts, decode_shipping
 from cartwright.operators import carts as ops
 from cartwright.operators.catalog import catalog_current
 from cartwright.operators.joins import maybe_broadcast
@@ -32,7 +32,7 @@ def _unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _distinct_decoded(spark: SparkSession, data_dir: str, fields: list[str]) -> DataFrame:
     """Decodable cart records, copies once, with message and chosen cart fields."""
-    d = decode_carts(_messages(spark, data_dir), keep=ops.MESSAGE_FIELDS).where("decodable")
+    d = decodable_carts(_messages(spark, data_dir), keep=ops.MESSAGE_FIELDS)
     return ops.distinct_records(d.select(*ops.MESSAGE_FIELDS, *fields))
 
 

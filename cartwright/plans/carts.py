@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.functions.json_codec import decode_carts
+from cartwright.functions.json_codec import decodable_carts, decode_carts
 from cartwright.operators import carts as ops
 from cartwright.operators.sales import category_sales_count
 from cartwright.sources.tables import read_table
@@ -36,7 +36,7 @@ def cart_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cart_lines(messages: DataFrame) -> DataFrame:
-    d = decode_carts(messages, keep=ops.RECORD_KEY).where("decodable").drop("decodable")
+    d = decodable_carts(messages, keep=ops.RECORD_KEY)
     return ops.flat_lines(
         ops.distinct_records(d),
         ["partition", "offset", "cardId", "userId", "issuedTimestamp", "deliveredOn"],

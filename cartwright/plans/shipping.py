@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.json_codec import decode_shipping
 from cartwright.operators import shipping as ops
-from cartwright.operators.carts import unique_carts, unique_cart_lines, decoded_records
+from cartwright.functions.json_codec import decodable_carts
+from cartwright.operators.carts import unique_carts, unique_cart_lines
 from cartwright.operators.joins import maybe_broadcast
 from cartwright.operators.catalog import geo_flatten
 from cartwright.sources.tables import read_table
@@ -69,8 +70,8 @@ def orphan_shipping_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipping addresses naming a cart absent from the cart topic."""
     a = _addresses(spark, data_dir)
     cart_ids = (
-        decoded_records(read_table(spark, data_dir, "cart_messages"), keep=[])
-        .where("decodable AND cardId IS NOT NULL")
+        decodable_carts(read_table(spark, data_dir, "cart_messages"), keep=[])
+        .where("cardId IS NOT NULL")
         .select(F.col("cardId").alias("cartId"))
         .distinct()
     )

@@ -104,9 +104,14 @@ def start_sales_ingest(
             if start_time is not None:
                 marks = f"{checkpoint.rstrip('/')}/start_offsets"
                 records = from_start_offsets(batch, batch_id, start_time, marks)
-            decoded = decode_carts(records, keep=[*RECORD_KEY, "value"])
-            append_sales(sales_of_batch(decoded), table, writer, batch_id)
-            write_batch(quarantine_of_batch(decoded), f"{quarantine.rstrip('/')}/writer_id={writer}", batch_id)
+            # Decoded once and cached: both outputs filter on ``decodable``
+            # above the cache, so the value is never parsed twice.
+            decoded = decode_carts(records, keep=[*RECORD_KEY, "value"]).persist()
+            try:
+                append_sales(sales_of_batch(decoded), table, writer, batch_id)
+                write_batch(quarantine_of_batch(decoded), f"{quarantine.rstrip('/')}/writer_id={writer}", batch_id)
+            finally:
+                decoded.unpersist()
         finally:
             batch.unpersist()
 
