@@ -43,6 +43,19 @@ _CART_ORDER_DDL = (
 )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's cores when it has fewer partitions.
+
+    Parsing is CPU-bound; a small dump read as one or two splits would
+    otherwise be decoded by one or two cores.  Inputs that already have a
+    partition per core, as any large scan does, pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def _variant_text_ok(name: str) -> str:
     """SQL test that a VARIANT field is absent, JSON null or a JSON string."""
     return f"({name} IS NULL OR schema_of_variant({name}) IN ('STRING', 'VOID'))"
@@ -108,7 +121,7 @@ def decode_carts(messages: DataFrame, keep: list[str] | None = None, strict: boo
     undecodable record fails the job, as the original consumer did.
     """
     keep = keep if keep is not None else ["partition", "offset"]
-    parsed = messages.select(*keep, parse_cart(F.col("value")).alias("_p"))
+    parsed = spread(messages).select(*keep, parse_cart(F.col("value")).alias("_p"))
     fields = cart_fields("_p")
     if strict:
         bad = F.raise_error(
@@ -157,7 +170,7 @@ def shipping_fields(parsed: str = "_p") -> dict[str, Column]:
 def decode_shipping(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode the ``value`` of shipping topic records into typed addresses."""
     keep = keep if keep is not None else ["partition", "offset"]
-    parsed = messages.select(*keep, parse_shipping(F.col("value")).alias("_p"))
+    parsed = spread(messages).select(*keep, parse_shipping(F.col("value")).alias("_p"))
     fields = shipping_fields("_p")
     return parsed.select(*keep, *[c.alias(k) for k, c in fields.items()])
 
@@ -188,12 +201,12 @@ def _only_decodable(parsed: DataFrame, keep: list[str], fields: dict[str, Column
 def decodable_carts(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Only the records whose value decodes as a cart, with the typed cart."""
     keep = keep if keep is not None else ["partition", "offset"]
-    parsed = messages.select(*keep, parse_cart(F.col("value")).alias("_p"))
+    parsed = spread(messages).select(*keep, parse_cart(F.col("value")).alias("_p"))
     return _only_decodable(parsed, keep, cart_fields("_p"))
 
 
 def decodable_addresses(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Only the records whose value decodes as a shipping address."""
     keep = keep if keep is not None else ["partition", "offset"]
-    parsed = messages.select(*keep, parse_shipping(F.col("value")).alias("_p"))
+    parsed = spread(messages).select(*keep, parse_shipping(F.col("value")).alias("_p"))
     return _only_decodable(parsed, keep, shipping_fields("_p"))

@@ -145,23 +145,26 @@ def frequent_itemsets(items: DataFrame, n_baskets: int, min_support: float, max_
     Columns: items (sorted array), size, baskets, support.
     """
     threshold = max(3.0, min_support * n_baskets)
-    counts1 = items.groupBy("productId").agg(F.count(F.lit(1)).alias("baskets")).where(
-        F.col("baskets") >= threshold
-    )
-    frequent_items = counts1.select("productId")
-    kept = items.join(frequent_items, "productId").persist()
+    items = items.persist()
+    counts1 = (
+        items.groupBy("productId").agg(F.count(F.lit(1)).alias("baskets")).where(F.col("baskets") >= threshold)
+    ).persist()
+    kept = items.join(F.broadcast(counts1.select("productId")) if counts1.count() <= 1_000_000 else counts1.select("productId"), "productId").persist()
     levels = [counts1.select(F.array("productId").alias("items"), "baskets")]
     occ = kept.select("cardId", F.array("productId").alias("items"), F.col("productId").alias("last"))
     for k in range(2, max_size + 1):
-        ext = occ.join(kept, "cardId").where(F.col("productId") > F.col("last")).select(
-            "cardId", F.concat("items", F.array("productId")).alias("items"), F.col("productId").alias("last")
+        ext = (
+            occ.join(kept, "cardId")
+            .where(F.col("productId") > F.col("last"))
+            .select("cardId", F.concat("items", F.array("productId")).alias("items"), F.col("productId").alias("last"))
         )
+        ext = _cut(ext, k).persist()
         counts = ext.groupBy("items").agg(F.count(F.lit(1)).alias("baskets")).where(F.col("baskets") >= threshold)
-        counts = _cut(counts, k).persist()
+        counts = counts.persist()
         if counts.limit(1).count() == 0:
             break
         levels.append(counts)
-        occ = ext.join(counts.select("items"), "items").persist()
+        occ = ext.join(counts.select("items"), "items")
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)

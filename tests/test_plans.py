@@ -24,6 +24,6 @@ def test_weighted_draw_avoids_nested_loops(spark, sf0001):
     assert "HashJoin" in plan
 
 
-def test_backfill_shuffles_once(spark, sf0001):
+def test_backfill_shuffles_once_by_key(spark, sf0001):
     plan = _plan(carts.cart_sales_backfill(spark, sf0001))
-    assert plan.count("Exchange") == 1
+    assert plan.count("hashpartitioning(") == 1
