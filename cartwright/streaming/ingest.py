@@ -10,9 +10,9 @@ partition overwrite, so a batch replayed after a crash replaces its own rows
 instead of adding them again.  ``writer_id`` is stored beside the checkpoint,
 so a new checkpoint on an existing table never collides with older batches.
 
-Exact copies of a record (same topic, partition, offset) count once: they
-share their broker timestamp, so de-duplication within a broker-time
-watermark removes them with state bounded by the watermark delay.
+Exact copies of a record (same topic, partition, offset) count once; they
+are removed within an arrival-time watermark, so state stays bounded and no
+record is dropped for arriving late in broker time.
 """
 
 from __future__ import annotations
@@ -49,10 +49,30 @@ def writer_id_for(spark: SparkSession, checkpoint: str) -> str:
 
 
 def distinct_in_stream(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Drop exact copies of a record (same topic, partition, offset)."""
+    """Drop exact copies of a record (same topic, partition, offset).
+
+    The watermark is on broker time, which event-time windows, sessions and
+    joins downstream share; copies share their broker timestamp.
+    """
     return messages.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
+def distinct_on_arrival(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+    """Drop exact copies of a record that arrive within ``delay`` of each other.
+
+    The watermark is on arrival (the micro-batch time), which only moves
+    forward, so no record is ever dropped as late, however far a topic
+    partition lags in broker time.  State per record is released ``delay``
+    after it arrived.  A replayed batch keeps its original batch time.
+    """
+    return (
+        messages.withColumn("_arrival", F.current_timestamp())
+        .withWatermark("_arrival", delay)
+        .dropDuplicatesWithinWatermark(RECORD_KEY)
+        .drop("_arrival")
+    )
+
+
 def sales_of_batch(decoded: DataFrame) -> DataFrame:
     """Sales rows of decoded records: one per order line, values as decoded."""
     lines = decoded.where("decodable").select(
@@ -116,7 +136,7 @@ def start_sales_ingest(
             batch.unpersist()
 
     w = (
-        distinct_in_stream(messages, dedup_delay)
+        distinct_on_arrival(messages, dedup_delay)
         .writeStream.foreachBatch(land)
         .option("checkpointLocation", checkpoint)
         .queryName(f"sales_ingest_{table}")
