@@ -60,20 +60,47 @@ def basket_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days since each user's previous cart.
+    """Days since each user's previous cart."""
+    c = _unique(spark, data_dir).where("userId IS NOT NULL").select("userId", "cardId", "issuedTimestamp")
+    return purchase_gaps(c)
+
 
-    The window is partitioned by user, so a user's carts are ordered in one
-    task: a cart row is a few dozen bytes and the sort spills, so even the
-    hot user stays within one task's memory budget.
+def purchase_gaps(carts: DataFrame) -> DataFrame:
+    """Position and predecessor of every cart in its user's (issue day, cardId) order.
+
+    One user may own a large share of all carts, so a user's carts are not
+    ordered in one task.  They are cut into chunks that follow the order,
+    (issue day, first two characters of cardId), and ordered within each
+    chunk.  A small table with one row per (user, chunk) then gives each
+    chunk the number of carts before it and the user's last cart before it,
+    which completes ``seq`` and the predecessor of each chunk's first cart.
     """
-    c = _unique(spark, data_dir).where("userId IS NOT NULL").select("userId", "cardId", "issuedTimestamp")
-    w = Window.partitionBy("userId").orderBy("issuedTimestamp", "cardId")
-    prev_ts = F.lag("issuedTimestamp").over(w)
-    return c.select(
+    chunk = ["userId", "_day", "_prefix"]
+    c = carts.withColumn("_day", F.col("issuedTimestamp")).withColumn("_prefix", F.substring("cardId", 1, 2))
+    within = Window.partitionBy(*chunk).orderBy("issuedTimestamp", "cardId")
+    c = (
+        c.withColumn("_rn", F.row_number().over(within))
+        .withColumn("_prev_card", F.lag("cardId").over(within))
+        .withColumn("_prev_ts", F.lag("issuedTimestamp").over(within))
+    )
+    chunks = c.groupBy(*chunk).agg(
+        F.count(F.lit(1)).alias("_n"), F.max(F.struct("issuedTimestamp", "cardId")).alias("_last")
+    )
+    across = Window.partitionBy("userId").orderBy("_day", "_prefix")
+    chunks = chunks.select(
+        *chunk,
+        F.coalesce(
+            F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_before"),
+        F.lag("_last").over(across).alias("_prev_last"),
+    )
+    j = c.join(chunks, chunk)
+    prev_ts = F.coalesce("_prev_ts", "_prev_last.issuedTimestamp")
+    return j.select(
         "userId",
         "cardId",
-        F.row_number().over(w).cast("int").alias("seq"),
-        F.lag("cardId").over(w).alias("prev_cardId"),
+        (F.col("_before") + F.col("_rn")).cast("int").alias("seq"),
+        F.coalesce("_prev_card", "_prev_last.cardId").alias("prev_cardId"),
         F.floor((F.col("issuedTimestamp") - prev_ts) / SECONDS_PER_DAY).cast("bigint").alias("gap_days"),
     )
 

@@ -167,3 +167,13 @@ def test_heavy_hitters_and_sample(spark, sf001):
     got = Counter(r.stratum for r in a)
     for s, n in strata.items():
         assert abs(got[s] - 0.2 * n) <= 3 * math.sqrt(0.2 * n) + 1
+
+
+def test_gaps_across_chunks(spark):
+    # Made-up carts of one user spread over several days and cardId prefixes.
+    rows = [("u", "ab2", 0), ("u", "aa1", 0), ("u", "zz9", 86400), ("u", "009", 3 * 86400), ("v", "x", 5)]
+    df = spark.createDataFrame(rows, "userId STRING, cardId STRING, issuedTimestamp BIGINT")
+    got = {r.cardId: (r.seq, r.prev_cardId, r.gap_days) for r in cart_reports.purchase_gaps(df).collect()}
+    assert got == {
+        "aa1": (1, None, None), "ab2": (2, "aa1", 0), "zz9": (3, "ab2", 1), "009": (4, "zz9", 2), "x": (1, None, None),
+    }
