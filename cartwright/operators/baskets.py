@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.operators.joins import maybe_broadcast
+
 # Rounds between lineage cuts in iterative jobs.
 CHECKPOINT_EVERY = 4
 
@@ -139,32 +141,44 @@ def frequent_itemsets(items: DataFrame, n_baskets: int, min_support: float, max_
     """All product sets of 1..``max_size`` items in at least
     ``max(3, min_support * n_baskets)`` baskets (Apriori, level by level).
 
-    Level k extends each basket's frequent (k-1)-sets by a larger frequent
-    item of the same basket, counts the candidates and keeps the frequent
-    ones; only occurrences of frequent sets are carried to the next level.
-    Columns: items (sorted array), size, baskets, support.
+    Each basket is reduced to the sorted array of its frequent items (a
+    basket is bounded by its cart's size).  A level-k occurrence is a basket
+    row with one of its frequent k-sets and the position of the set's last
+    item; it extends to (k+1)-sets by exploding the basket's later
+    positions, without a join.  Each level costs one counting shuffle and a
+    semi-join with that level's frequent sets.  Columns: items (sorted
+    array), size, baskets, support.
     """
     threshold = max(3.0, min_support * n_baskets)
-    items = items.persist()
     counts1 = (
         items.groupBy("productId").agg(F.count(F.lit(1)).alias("baskets")).where(F.col("baskets") >= threshold)
     ).persist()
-    kept = items.join(F.broadcast(counts1.select("productId")) if counts1.count() <= 1_000_000 else counts1.select("productId"), "productId").persist()
+    frequent = maybe_broadcast(counts1.select("productId"))
+    baskets = (
+        items.join(frequent, "productId")
+        .groupBy("cardId")
+        .agg(F.sort_array(F.collect_list("productId")).alias("basket"))
+        .where(F.size("basket") >= 2)
+    )
     levels = [counts1.select(F.array("productId").alias("items"), "baskets")]
-    occ = kept.select("cardId", F.array("productId").alias("items"), F.col("productId").alias("last"))
+    occ = baskets.select("basket", F.posexplode("basket").alias("last", "item")).select(
+        "basket", F.array("item").alias("items"), "last"
+    )
     for k in range(2, max_size + 1):
-        ext = (
-            occ.join(kept, "cardId")
-            .where(F.col("productId") > F.col("last"))
-            .select("cardId", F.concat("items", F.array("productId")).alias("items"), F.col("productId").alias("last"))
+        later = F.when(
+            F.col("last") + 1 <= F.size("basket") - 1, F.sequence(F.col("last") + 1, F.size("basket") - 1)
+        ).otherwise(F.array().cast("array<int>"))
+        ext = occ.select("basket", "items", F.explode(later).alias("last")).select(
+            "basket", F.concat("items", F.array(F.col("basket")[F.col("last")])).alias("items"), "last"
         )
         ext = _cut(ext, k).persist()
-        counts = ext.groupBy("items").agg(F.count(F.lit(1)).alias("baskets")).where(F.col("baskets") >= threshold)
-        counts = counts.persist()
+        counts = (
+            ext.groupBy("items").agg(F.count(F.lit(1)).alias("baskets")).where(F.col("baskets") >= threshold)
+        ).persist()
         if counts.limit(1).count() == 0:
             break
         levels.append(counts)
-        occ = ext.join(counts.select("items"), "items")
+        occ = ext.join(maybe_broadcast(counts.select("items")), "items")
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
