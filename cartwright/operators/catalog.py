@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A usable price: digits, optionally a decimal point followed by digits.
-PRICE_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+PRICE_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_price(text: F.Column) -> F.Column:

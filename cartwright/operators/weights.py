@@ -17,27 +17,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwright.operators.joins import maybe_broadcast
+from cartwright.operators.joins import is_small, maybe_broadcast
 
 
-def cumulative_weights(dim: DataFrame, order_cols: list[str], weight_col: str) -> DataFrame:
+# Dimensions up to this many members get their running sum in one task.
+SINGLE_TASK_MEMBERS = 2_000_000
+
+
+def cumulative_weights(
+    dim: DataFrame, order_cols: list[str], weight_col: str, single_task_members: int = SINGLE_TASK_MEMBERS
+) -> DataFrame:
     """Add ``w``, ``lo``, ``hi`` and ``total`` (BIGINT) to every member.
 
-    A null weight counts as 0; a negative weight fails the job.  The running
-    sum orders the whole dimension in one task, which suits dimension tables
-    (members number in the thousands to millions); the fact side of a draw
-    stays fully distributed.
+    A null weight counts as 0; a negative weight fails the job.  A dimension
+    of up to ``single_task_members`` members is summed by one ordered window.
+    A larger one is range-partitioned on the order columns: each range sums
+    its own members, and a small table with one row per range gives each
+    range the total of the ranges before it.
     """
     w = F.coalesce(F.col(weight_col).cast("bigint"), F.lit(0).cast("bigint"))
     checked = dim.withColumn(
         "w", F.when(w < 0, F.raise_error(F.lit("negative weight in weighted dimension"))).otherwise(w).cast("bigint")
     )
-    running = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = Window.partitionBy()
+    if is_small(checked, single_task_members):
+        running = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return (
+            checked.withColumn("hi", F.sum("w").over(running))
+            .withColumn("lo", F.col("hi") - F.col("w"))
+            .withColumn("total", F.sum("w").over(Window.partitionBy()))
+        )
+    parts = max(2, checked.sparkSession.sparkContext.defaultParallelism)
+    ranged = checked.repartitionByRange(parts, *order_cols).withColumn("_range", F.spark_partition_id())
+    within = Window.partitionBy("_range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local", F.sum("w").over(within))
+    sums = local.groupBy("_range").agg(F.sum("w").alias("_sum"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        "_range",
+        F.coalesce(F.sum("_sum").over(before), F.lit(0)).cast("bigint").alias("_offset"),
+        F.sum("_sum").over(Window.partitionBy()).cast("bigint").alias("total"),
+    )
     return (
-        checked.withColumn("hi", F.sum("w").over(running))
+        local.join(F.broadcast(offsets), "_range")
+        .withColumn("hi", F.col("_offset") + F.col("_local"))
         .withColumn("lo", F.col("hi") - F.col("w"))
-        .withColumn("total", F.sum("w").over(everything))
+        .drop("_range", "_local", "_offset")
     )
 
 

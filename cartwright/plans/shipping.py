@@ -115,7 +115,7 @@ def shipping_address_validation(spark: SparkSession, data_dir: str) -> DataFrame
         "partition",
         "offset",
         "cartId",
-        F.coalesce(F.col("zipCode").rlike("^[0-9]{5}$"), F.lit(False)).alias("zip_ok"),
+        F.coalesce(F.col("zipCode").rlike(r"^[0-9]{5}\z"), F.lit(False)).alias("zip_ok"),
         F.coalesce(F.col("city") == "city", F.lit(False)).alias("city_placeholder"),
         F.coalesce(F.col("_state_known"), F.lit(False)).alias("state_known"),
         F.coalesce(F.col("_city_known"), F.lit(False)).alias("city_known"),

@@ -71,12 +71,14 @@ def write_sales_text(sales: DataFrame, path: str) -> None:
     """Store sales rows as delimited text files under ``path``.
 
     One line per row, fields separated by 0x01, null as ``\\N``, an empty
-    string as nothing, no quoting.  A string holding a newline or 0x01 cannot
-    be stored that way, so the write fails on the first such value.
+    string as nothing, no quoting.  A string holding a line break or 0x01,
+    or equal to the null marker itself, cannot be stored that way, so the
+    write fails on the first such value.
     """
     bad = F.lit(False)
     for c in ("productId", "productCategory"):
-        bad = bad | F.coalesce(F.col(c).rlike("[\\n\\r\\x01]"), F.lit(False))
+        unstorable = F.col(c).rlike("[\\n\\r\\x01]") | (F.col(c) == F.lit(TEXT_NULL))
+        bad = bad | F.coalesce(unstorable, F.lit(False))
     # Each field becomes text; a double's text reads back to the same value.
     line = F.concat_ws(
         TEXT_SEPARATOR,

@@ -120,6 +120,8 @@ def start_sales_ingest(
         # de-duplication state are read once per batch.
         batch = batch.persist()
         try:
+            if batch.isEmpty():
+                return
             records = batch
             if start_time is not None:
                 marks = f"{checkpoint.rstrip('/')}/start_offsets"

@@ -31,3 +31,8 @@ def test_geo_flatten(spark):
     )
     got = sorted((r.state, r.city, r.weight) for r in geo_flatten(geo).collect())
     assert got == [("A", "x", 3), ("A", "y", None), ("B", "z", 5)]
+
+
+def test_price_with_trailing_newline_is_unparsable(spark):
+    df = spark.createDataFrame([("479\n",), ("479",)], "t STRING")
+    assert [r.p for r in df.select(parse_price(F.col("t")).alias("p")).collect()] == [None, 479.0]

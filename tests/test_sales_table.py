@@ -44,7 +44,7 @@ def test_text_round_trip(spark, scratch_dir):
     assert back == Counter(rows)
 
 
-@pytest.mark.parametrize("bad", ["a\nb", "a\x01b"])
+@pytest.mark.parametrize("bad", ["a\nb", "a\x01b", "\\N"])
 def test_text_rejects_unstorable_values(spark, scratch_dir, bad):
     df = spark.createDataFrame([(bad, "c", 1.0, 0)], SCHEMA)
     with pytest.raises(Exception, match="cannot be stored"):

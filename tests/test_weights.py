@@ -40,3 +40,11 @@ def test_same_rows_under_any_partitioning(spark):
     a = {(r.id, r.member) for r in weighted_assign(facts.repartition(1), "u", ranges, ["member"]).collect()}
     b = {(r.id, r.member) for r in weighted_assign(facts.repartition(7), "u", ranges, ["member"]).collect()}
     assert a == b and len(a) == 5000
+
+
+def test_ranged_running_sum_equals_single_task(spark):
+    dim = _dim(spark, [(f"m{i}", (i * 37) % 1000, (i * 13) % 17) for i in range(1000)])
+    one = {r.member: (r.lo, r.hi, r.total) for r in cumulative_weights(dim, ["ord"], "weight").collect()}
+    ranged = cumulative_weights(dim, ["ord"], "weight", single_task_members=10)
+    got = {r.member: (r.lo, r.hi, r.total) for r in ranged.collect()}
+    assert got == one
