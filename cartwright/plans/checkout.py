@@ -22,11 +22,15 @@ from cartwright.sources.tables import read_table
 
 
 def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "checkouts").dropDuplicates(["cart_id"])
+    """One header per cart_id.  Repeated header rows are exact copies, so a
+    whole-row ``distinct`` (a hash aggregation) is the same as keeping one
+    row per id, without the sort a per-key ``first`` would need."""
+    return read_table(spark, data_dir, "checkouts").distinct()
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "checkout_lines").dropDuplicates(["order_id"])
+    """One line per order_id; repeated line rows are exact copies."""
+    return read_table(spark, data_dir, "checkout_lines").distinct()
 
 
 def _current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
