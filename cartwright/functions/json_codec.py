@@ -113,16 +113,43 @@ def cart_fields(parsed: str = "_p") -> dict[str, Column]:
     }
 
 
-def decode_carts(messages: DataFrame, keep: list[str] | None = None, strict: bool = False) -> DataFrame:
+CART_KEYS = ["cardId", "userId", "issuedTimestamp", "deliveredOn", "orders"]
+ORDER_KEYS = ["orderId", "productId", "productCategory", "price", "amount"]
+
+
+def only_known_keys(value: Column) -> Column:
+    """True when the cart object and each of its lines use only known field
+    names (exact case).  Costs a second, key-only parse of the value."""
+    cart_keys = F.array(*[F.lit(k) for k in CART_KEYS])
+    line_keys = F.array(*[F.lit(k) for k in ORDER_KEYS])
+    lines = F.from_json(value, "orders ARRAY<MAP<STRING, STRING>>")["orders"]
+    top_ok = F.forall(F.json_object_keys(value), lambda k: F.array_contains(cart_keys, k))
+    lines_ok = F.forall(
+        F.coalesce(lines, F.array().cast("array<map<string,string>>")),
+        lambda m: F.forall(F.map_keys(m), lambda k: F.array_contains(line_keys, k)),
+    )
+    return F.coalesce(top_ok & lines_ok, F.lit(False))
+
+
+def decode_carts(
+    messages: DataFrame, keep: list[str] | None = None, strict: bool = False, reject_unknown: bool = False
+) -> DataFrame:
     """Decode the ``value`` of cart topic records into typed carts.
 
     Returns ``keep`` columns (default partition and offset) followed by
     ``decodable`` and the five cart fields.  With ``strict=True`` the first
-    undecodable record fails the job, as the original consumer did.
+    undecodable record fails the job, as the original consumer did.  With
+    ``reject_unknown=True`` a field name outside the cart and line records
+    (also a wrongly cased one) makes the record undecodable instead of being
+    ignored.
     """
     keep = keep if keep is not None else ["partition", "offset"]
-    parsed = spread(messages).select(*keep, parse_cart(F.col("value")).alias("_p"))
+    extra = [only_known_keys(F.col("value")).alias("_known")] if reject_unknown else []
+    parsed = spread(messages).select(*keep, parse_cart(F.col("value")).alias("_p"), *extra)
     fields = cart_fields("_p")
+    if reject_unknown:
+        known = fields["decodable"] & F.col("_known")
+        fields = {k: (known if k == "decodable" else F.when(known, c)) for k, c in fields.items()}
     if strict:
         bad = F.raise_error(
             F.concat(

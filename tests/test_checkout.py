@@ -44,3 +44,14 @@ def test_shipping_messages_keep_zip_text(spark):
     )
     v = checkout.shipping_messages(heads).first().value
     assert v == '{"cartId":"c1","address":"1 Main St","city":"Town","zipCode":"00042","state":"ST"}'
+
+
+def test_publish_to_files_and_read_back(spark, sf0001, scratch_dir):
+    from cartwright.sources.topics import publish
+
+    msgs = checkout.checkout_publish(spark, sf0001)
+    publish(msgs, "files", scratch_dir, "cart-topic")
+    back = spark.read.json(f"{scratch_dir}/cart-topic")
+    assert Counter((r.key, r.value) for r in back.collect()) == Counter((r.key, r.value) for r in msgs.collect())
+    with pytest.raises(ValueError):
+        publish(msgs, "pigeon", scratch_dir, "cart-topic")

@@ -78,3 +78,20 @@ def test_strict_mode_fails_on_first_bad_record(spark):
         plans.decode_carts_table(df, strict=True).collect()
     ok = df.where("offset = 1")
     assert plans.decode_carts_table(ok, strict=True).count() == 1
+
+
+def test_reject_unknown_fields(spark):
+    from cartwright.functions.json_codec import decode_carts
+
+    values = [
+        '{"cardId":"a","orders":[{"productId":"p","amount":1}]}',
+        '{"cardId":"a","channel":"web","orders":[]}',
+        '{"CardId":"a","orders":[]}',
+        '{"cardId":"a","orders":[{"productId":"p","giftWrap":true}]}',
+        '{"cardId":"a","orders":[]} {"trailer":1}',
+    ]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "offset BIGINT, value STRING")
+    lenient = {r.offset: r.decodable for r in decode_carts(df, keep=["offset"]).collect()}
+    strict = {r.offset: r.decodable for r in decode_carts(df, keep=["offset"], reject_unknown=True).collect()}
+    assert lenient == {0: True, 1: True, 2: True, 3: True, 4: True}
+    assert strict == {0: True, 1: False, 2: False, 3: False, 4: True}
