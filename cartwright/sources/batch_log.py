@@ -28,9 +28,50 @@ def write_batch(df: DataFrame, path: str, batch_id: int, file_format: str = "par
     )
 
 
+SNAPSHOTS = "_snapshots"
+
+
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Every row written under ``path`` by :func:`write_batch`, all batches."""
+    """The rows of the log under ``path``: the newest snapshot, if any, and
+    every batch written after it.
+
+    Snapshots live in a ``_snapshots`` sub-folder, which the batch listing
+    skips as a hidden folder.
+    """
     r = spark.read
     if schema:
         r = r.schema(schema)
-    return r.parquet(path)
+    batches = r.parquet(path)
+    snapshots = _snapshots(spark, path)
+    if snapshots is None:
+        return batches
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    base = snapshots.where(F.col("upto") == upto).drop("upto")
+    return base.unionByName(batches.where(F.col(BATCH_COLUMN) > upto))
+
+
+def _snapshots(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{path.rstrip('/')}/{SNAPSHOTS}")
+    except Exception:
+        return None
+
+
+def compact(spark: SparkSession, path: str, reduce) -> int | None:
+    """Fold the log into a snapshot: ``reduce`` of all rows read so far.
+
+    ``reduce`` maps log rows to one row per key with the same columns (a
+    newest-wins reduction, so folding it again changes nothing).  The
+    snapshot is written as ``upto=<newest batch id>``; rewriting it is
+    idempotent, and readers switch to it once it is complete.  Returns the
+    batch id it covers, or None for an empty log.
+    """
+    rows = read_batches(spark, path)
+    upto = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+    if upto is None:
+        return None
+    folded = reduce(rows.drop(BATCH_COLUMN)).withColumn(BATCH_COLUMN, F.lit(upto).cast("bigint"))
+    folded.withColumn("upto", F.lit(upto).cast("bigint")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("upto").parquet(f"{path.rstrip('/')}/{SNAPSHOTS}")
+    return upto
