@@ -50,10 +50,15 @@ def spread(df: DataFrame) -> DataFrame:
     otherwise be decoded by one or two cores.  Inputs that already have a
     partition per core, as any large scan does, pass through unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    if df.isStreaming:
         return df
-    return df.repartition(cores)
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster context keep the plan.
+        return df
+    return df if parts >= cores else df.repartition(cores)
 
 
 def _variant_text_ok(name: str) -> str:
