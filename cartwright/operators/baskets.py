@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.operators.joins import maybe_broadcast
+from cartwright.operators.joins import BROADCAST_MAX_ROWS, is_small, maybe_broadcast
 
-# Rounds between lineage cuts in iterative jobs.
-CHECKPOINT_EVERY = 4
+# Rounds between lineage cuts in iterative jobs.  Planning time grows with
+# the lineage, so cutting every round is cheapest for graph-sized inputs.
+CHECKPOINT_EVERY = 1
 
 
 def basket_items(lines: DataFrame) -> DataFrame:
@@ -55,10 +56,13 @@ def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     edges = _undirected(pairs).select("src", "dst").persist()
     labels = nodes.select(F.col("productId").alias("node"), F.col("productId").alias("label"))
+    # One label per node: ship the labels to the edges, so a hub product with
+    # edges to everything does not turn into one oversized join task.
+    ship = F.broadcast if is_small(nodes) else (lambda df: df)
     round_no = 0
     while True:
         round_no += 1
-        offers = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
+        offers = edges.join(ship(labels.withColumnRenamed("node", "src")), "src").select(
             F.col("dst").alias("node"), "label"
         )
         new = (
@@ -80,14 +84,16 @@ def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    nodes: DataFrame, pairs: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_rounds: int = 500
+    nodes: DataFrame, pairs: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 500
 ) -> DataFrame:
     """Weighted PageRank over the undirected co-purchase graph.
 
     Each pair is an edge both ways with weight ``carts``; a node passes its
     score to neighbours in proportion to edge weight, and nodes without
-    edges spread theirs evenly over all nodes.  Rounds run until the largest
-    change of any score is below ``tol`` times the average score.
+    edges spread theirs evenly over all nodes.  Rounds run until no score
+    changes by more than ``tol`` times the average score; the remaining
+    error is then below ``tol * d / (1 - d)`` of the average, well inside
+    1e-4 of the smallest possible score ``(1 - d) / N``.
     """
     n = nodes.count()
     edges = _undirected(pairs)
@@ -96,42 +102,38 @@ def pagerank(
         edges.join(out_weight, "src").select("src", "dst", (F.col("carts") / F.col("w_out")).alias("p")).persist()
     )
     has_edges = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("linked"))
-    base = nodes.select(F.col("productId").alias("node")).join(has_edges, "node", "left").select(
-        "node", F.coalesce("linked", F.lit(False)).alias("linked")
-    ).persist()
-    ranks = base.select("node", "linked", F.lit(1.0 / n).alias("score"))
+    ranks = nodes.select(F.col("productId").alias("node")).join(has_edges, "node", "left").select(
+        "node", F.coalesce("linked", F.lit(False)).alias("linked"), F.lit(1.0 / n).alias("score")
+    )
+    ranks = ranks.checkpoint()
+    # One score per node, joined to every edge: broadcast when the node set is small.
+    ship = F.broadcast if n <= BROADCAST_MAX_ROWS else (lambda df: df)
     dangling = ranks.where("NOT linked").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
-    round_no = 0
-    while True:
-        round_no += 1
+    for _ in range(max_rounds):
         flow = (
-            ranks.select(F.col("node").alias("src"), "score")
+            ship(ranks.select(F.col("node").alias("src"), "score"))
             .join(share, "src")
             .groupBy("dst")
             .agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
         )
-        new = base.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
+        new = ranks.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
             "node",
             "linked",
             (
                 F.lit((1 - damping) / n)
                 + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))
             ).alias("score"),
+            F.col("score").alias("old"),
         )
-        new = _cut(new, round_no).persist()
-        # One pass gives both the largest change and the next dangling mass.
-        stats = (
-            new.join(ranks.select("node", F.col("score").alias("old")), "node")
-            .agg(
-                F.max(F.abs(F.col("score") - F.col("old"))).alias("delta"),
-                F.coalesce(F.sum(F.when(~F.col("linked"), F.col("score"))), F.lit(0.0)).alias("dangling"),
-            )
-            .first()
-        )
-        ranks.unpersist()
-        ranks = new
+        # Each round's scores are written out, so lineage never grows.
+        new = new.checkpoint()
+        stats = new.agg(
+            F.max(F.abs(F.col("score") - F.col("old"))).alias("delta"),
+            F.coalesce(F.sum(F.when(~F.col("linked"), F.col("score"))), F.lit(0.0)).alias("dangling"),
+        ).first()
+        ranks = new.drop("old")
         dangling = stats["dangling"]
-        if stats["delta"] is None or stats["delta"] < tol / n or round_no >= max_rounds:
+        if stats["delta"] is None or stats["delta"] < tol / n:
             break
     share.unpersist()
     return ranks.select(F.col("node").alias("productId"), "score")
