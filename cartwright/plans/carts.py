@@ -104,3 +104,23 @@ def message_dedup(messages: DataFrame) -> DataFrame:
         "first.timestamp",
         "copies",
     )
+
+
+def land_backfill(messages: DataFrame, table: str, quarantine: str, writer_id: str) -> None:
+    """Backfill the sales table from a whole topic dump in one batch run.
+
+    Creates ``table`` if it is absent (existing rows stay), lands one sales
+    row per order line of every decodable record as batch 0 of
+    ``writer_id``, and writes undecodable records (partition, offset, value)
+    under ``quarantine``.  Running it again with the same ``writer_id``
+    replaces its own rows instead of adding them twice.
+    """
+    from cartwright.sources.batch_log import write_batch
+    from cartwright.sources.sales_table import append_sales, create_sales_table
+
+    spark = messages.sparkSession
+    create_sales_table(spark, table)
+    append_sales(ops.sales_lines(messages), table, writer_id, 0)
+    d = decode_carts(messages, keep=[*ops.RECORD_KEY, "value"])
+    bad = ops.distinct_records(d.where("NOT decodable").select(*ops.RECORD_KEY, "value"))
+    write_batch(bad, f"{quarantine.rstrip('/')}/writer_id={writer_id}", 0)

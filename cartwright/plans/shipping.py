@@ -284,3 +284,44 @@ SELECT CAST(step AS INTEGER) AS step, status, CAST(orders AS BIGINT) AS orders F
   SELECT 6, 'RETURNED', count(returned_at) FROM t UNION ALL
   SELECT 7, 'CANCELLED', count(cancelled_at) FROM t)
 """
+
+
+# ---------------------------------------------------------------- incremental history
+
+
+def merge_address_history(messages: DataFrame, records_log: str, history_log: str, batch_id: int) -> None:
+    """Merge new shipping records into the address history table.
+
+    The decodable records of ``messages`` are added to a record log; the
+    history of every cart they touch is rebuilt from that cart's full record
+    log and written as batch ``batch_id`` of the history log, so the
+    previous current version is closed (or split, for a record that arrives
+    out of order).  Carts not touched keep their rows.  Merging the same
+    batch again rewrites the same rows.
+    """
+    from cartwright.sources.batch_log import read_batches, write_batch
+
+    spark = messages.sparkSession
+    fresh = ops.decoded_addresses(messages).where("cartId IS NOT NULL").persist()
+    try:
+        write_batch(fresh, records_log, batch_id)
+        touched = fresh.select("cartId").distinct()
+        records = (
+            read_batches(spark, records_log)
+            .where(F.col("batch_id") <= batch_id)
+            .drop("batch_id")
+            .join(touched, "cartId", "left_semi")
+            .distinct()
+        )
+        write_batch(ops.address_history(records), history_log, batch_id)
+    finally:
+        fresh.unpersist()
+
+
+def read_address_history(spark: SparkSession, history_log: str) -> DataFrame:
+    """The history table: each cart's versions from the newest batch that rebuilt it."""
+    from cartwright.sources.batch_log import read_batches
+
+    rows = read_batches(spark, history_log)
+    newest = rows.groupBy("cartId").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, ["cartId", "batch_id"]).drop("batch_id")
