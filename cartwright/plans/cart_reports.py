@@ -312,3 +312,27 @@ def stratified_cart_sample(
         "cart_value",
     )
     return s.where(unit_draw(seed, F.col("cardId")) < fraction)
+
+
+def hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and revenue per category in one-hour windows of broker time.
+
+    The batch twin of the hourly stream: the sales rows of every distinct
+    decodable record, tagged with the record's broker timestamp, counted in
+    tumbling UTC hours.  Handy for backfilling or checking the stream.
+    """
+    d = decodable_carts(_messages(spark, data_dir), keep=[*ops.RECORD_KEY, "timestamp"])
+    rec = ops.distinct_records(d.select(*ops.RECORD_KEY, "timestamp", "orders"))
+    lines = rec.select("timestamp", F.inline("orders")).select(
+        "timestamp", "productCategory", ops.line_total(F.col("amount"), F.col("price")).alias("totalAmount")
+    )
+    agg = lines.groupBy(F.window("timestamp", "1 hour"), "productCategory").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("totalAmount").alias("revenue")
+    )
+    return agg.select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "productCategory",
+        "lines",
+        "revenue",
+    )
