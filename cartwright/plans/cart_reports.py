@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions.days import floor_day
-from cartwright.functions.draws import unit_draw
+from cartwright.operators.sampling import stratified_sample
 from cartwright.functions.json_codec import decodable_carts, decode_carts, decode_shipping
 from cartwright.operators import carts as ops
 from cartwright.operators.catalog import catalog_current
@@ -297,12 +297,13 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str, share: float = 0.0
 def stratified_cart_sample(
     spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: str = "42"
 ) -> DataFrame:
-    """A repeatable sample of about ``fraction`` of carts in every stratum.
+    """A repeatable sample of ``fraction`` of carts in every stratum.
 
-    The stratum is the category of the cart's first line.  Each cart is kept
-    when a hash draw of (seed, cardId) falls below ``fraction``: a Bernoulli
-    sample per stratum that depends only on the seed and the cart, not on
-    partitioning or retries.
+    The stratum is the category of the cart's first line; carts without
+    lines are left out.  Each stratum of n carts contributes exactly
+    round(fraction * n) carts, those with the smallest hash draws of
+    (seed, cardId), so the same seed gives the same sample however the data
+    is partitioned.
     """
     c = ops.unique_carts(_messages(spark, data_dir), with_orders=True).where("n_lines > 0")
     s = c.select(
@@ -311,7 +312,7 @@ def stratified_cart_sample(
         "userId",
         "cart_value",
     )
-    return s.where(unit_draw(seed, F.col("cardId")) < fraction)
+    return stratified_sample(s, "stratum", "cardId", fraction, seed).select("cardId", "stratum", "userId", "cart_value")
 
 
 def hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -177,3 +177,17 @@ def test_gaps_across_chunks(spark):
     assert got == {
         "aa1": (1, None, None), "ab2": (2, "aa1", 0), "zz9": (3, "ab2", 1), "009": (4, "zz9", 2), "x": (1, None, None),
     }
+
+
+def test_exact_stratum_sizes_with_null_and_hot_strata(spark):
+    from cartwright.operators.sampling import stratified_sample
+
+    # Made-up strata: one hot, one small, one null, one too small to sample.
+    rows = [("hot", f"h{i}") for i in range(20000)] + [("small", f"s{i}") for i in range(130)]
+    rows += [(None, f"n{i}") for i in range(333)] + [("tiny", "t0")]
+    df = spark.createDataFrame(rows, "stratum STRING, cardId STRING")
+    got = stratified_sample(df, "stratum", "cardId", 0.01, "9", buckets=16)
+    sizes = Counter(r.stratum for r in got.collect())
+    assert sizes == Counter({"hot": 200, "small": 1, None: 3})
+    again = stratified_sample(df.repartition(7), "stratum", "cardId", 0.01, "9", buckets=16)
+    assert sorted(got.collect(), key=str) == sorted(again.collect(), key=str)
