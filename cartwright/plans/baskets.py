@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwright.operators import baskets as ops
 from cartwright.operators.carts import unique_carts, flat_lines
