@@ -308,7 +308,7 @@ def stratified_cart_sample(
     c = ops.unique_carts(_messages(spark, data_dir), with_orders=True).where("n_lines > 0")
     s = c.select(
         "cardId",
-        F.col("orders")[0]["productCategory"].alias("stratum"),
+        F.get(F.col("orders"), 0)["productCategory"].alias("stratum"),
         "userId",
         "cart_value",
     )
