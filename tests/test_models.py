@@ -57,3 +57,22 @@ def test_forecast_shape(spark, sf001):
     assert all(r.forecast_revenue >= 0 for r in rows)
     days = f.groupBy("productCategory").agg(F.countDistinct("issueTimeStamp").alias("n")).collect()
     assert all(r.n == 14 for r in days)
+
+
+def test_held_out_evaluations(spark, sf001):
+    import math
+
+    from cartwright.operators.carts import sales_lines
+    from cartwright.operators.shipping import status_timeline
+
+    cm = spark.read.parquet(f"{sf001}/cart_messages.parquet")
+    sales = spark.read.parquet(f"{sf001}/product_sale.parquet").unionByName(sales_lines(cm))
+    bt = models.backtest_forecast(sales).first()
+    cats = sales.select("productCategory").distinct().count()
+    assert bt.days <= 14 * cats and bt.days > 0
+    assert math.isfinite(bt.model_mae) and math.isfinite(bt.mean_mae)
+    lines = unique_cart_lines(cm)
+    hits = models.recommendation_hit_rate(lines).first()
+    assert 0.0 <= hits.model_hit_rate <= 1.0 and 0.0 <= hits.popular_hit_rate <= 1.0
+    auc = models.return_risk_auc(lines, status_timeline(spark.read.parquet(f"{sf001}/shipping_status.parquet")))
+    assert 0.0 <= auc <= 1.0
