@@ -143,7 +143,7 @@ def decode_carts(
 
     Returns ``keep`` columns (default partition and offset) followed by
     ``decodable`` and the five cart fields.  With ``strict=True`` the first
-    undecodable record fails the job, as the original consumer did.  With
+    undecodable record fails the job (fail-fast ingestion).  With
     ``reject_unknown=True`` a field name outside the cart and line records
     (also a wrongly cased one) makes the record undecodable instead of being
     ignored.
