@@ -13,6 +13,7 @@ def test_price_parsing(spark):
 
 
 def test_latest_listing_wins(spark):
+    # Made-up catalog rows: a relisted product, a wrongly cased price key, a row without id.
     raw = spark.createDataFrame(
         [(1, {"id": "P", "category": "c", "price": "10"}, 5),
          (2, {"id": "P", "category": "c", "price": "12"}, 6),
@@ -25,6 +26,7 @@ def test_latest_listing_wins(spark):
 
 
 def test_geo_flatten(spark):
+    # Made-up geography: a state with no cities and a city without weight.
     geo = spark.createDataFrame(
         [(1, "X", {"A": ["x", "y"], "B": ["z"], "E": []}, {"x": 3, "z": 5})],
         "region_id BIGINT, country STRING, cities MAP<STRING, ARRAY<STRING>>, city_weight MAP<STRING, INT>",

@@ -38,6 +38,7 @@ def test_flatten_undoes_assemble(spark, sf001):
 
 
 def test_shipping_messages_keep_zip_text(spark):
+    # A made-up checkout header with a zip code that starts with zeros.
     heads = spark.createDataFrame(
         [("c1", "1 Main St", "Town", "00042", "ST")],
         "cart_id STRING, street STRING, city STRING, zip_code STRING, state STRING",

@@ -70,6 +70,7 @@ def test_decode_matches_brute_force(spark, folder, request):
 
 
 def test_strict_mode_fails_on_first_bad_record(spark):
+    # Made-up records: one good cart and one broken value.
     df = spark.createDataFrame(
         [("cart-topic", 0, 1, '{"cardId":"a","orders":[]}'), ("cart-topic", 0, 2, "{broken")],
         "topic STRING, partition INT, offset BIGINT, value STRING",
@@ -83,6 +84,7 @@ def test_strict_mode_fails_on_first_bad_record(spark):
 def test_reject_unknown_fields(spark):
     from cartwright.functions.json_codec import decode_carts
 
+    # Made-up values with unknown, wrongly cased and line-level extra fields.
     values = [
         '{"cardId":"a","orders":[{"productId":"p","amount":1}]}',
         '{"cardId":"a","channel":"web","orders":[]}',

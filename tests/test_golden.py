@@ -55,6 +55,7 @@ def test_copies_once_resends_again(spark):
 
 
 def test_report_counts_lines_with_product(spark):
+    # Made-up sales rows with null products and a null category.
     df = spark.createDataFrame(
         [("a", "x", 1.0, 0), (None, "x", 1.0, 0), (None, "y", 1.0, 0), ("b", None, 1.0, 0)],
         "productId STRING, productCategory STRING, totalAmount DOUBLE, issueTimeStamp BIGINT",

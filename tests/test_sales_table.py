@@ -17,6 +17,9 @@ from cartwright.sources.sales_table import (
 SCHEMA = "productId STRING, productCategory STRING, totalAmount DOUBLE, issueTimeStamp BIGINT"
 
 
+# Sales rows in these tests are made up for the test.
+
+
 def test_create_twice_and_idempotent_batches(spark, scratch_dir):
     name = "sales_" + uuid.uuid4().hex[:8]
     loc = os.path.join(scratch_dir, "t")

@@ -23,6 +23,7 @@ def test_shipping_decode_matches_brute_force(spark, request, folder):
 
 
 def test_bare_number_zip(spark):
+    # Made-up shipping values: a bare number zip, a fractional one, a numeric cart id.
     df = spark.createDataFrame(
         [("shipping-topic", 0, 1, '{"cartId":"c","zipCode":4210}'),
          ("shipping-topic", 0, 2, '{"cartId":"c","zipCode":42.5}'),
