@@ -313,8 +313,8 @@ SELECT cart_id, issued AS issuedTimestamp, issued + 259200 AS deliveredOn FROM (
 CUMULATIVE_WEIGHTS_SQL = """
 SELECT catalog_id, w, hi - w AS lo, hi, total FROM (
   SELECT catalog_id, w,
-         sum(w) OVER (ORDER BY catalog_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hi,
-         sum(w) OVER () AS total
+         CAST(sum(w) OVER (ORDER BY catalog_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS hi,
+         CAST(sum(w) OVER () AS BIGINT) AS total
   FROM (SELECT catalog_id, CAST(coalesce(weight, 0) AS BIGINT) AS w FROM product_catalog))
 """
 
