@@ -76,12 +76,13 @@ def parse_cart(value: Column) -> Column:
 
 
 def cart_fields(parsed: str = "_p") -> dict[str, Column]:
-    """Typed cart columns and the ``decodable`` flag from a parsed column.
+    """The ``decodable`` test and the typed cart fields of a parsed column.
 
-    A value decodes when it is one JSON object whose ``orders`` is an array of
+    The field expressions are meaningful only where ``decodable`` holds;
+    callers null them elsewhere (see :func:`_flagged`).  A value decodes when it is one JSON object whose ``orders`` is an array of
     objects with no null element, every string field holds text or null, and
     every number fits its type.  Absent or null numbers read as 0, absent
-    strings as null; undecodable rows carry nulls in every field.
+    strings as null.
     """
     p = parsed
     lines_ok = (
@@ -105,16 +106,13 @@ def cart_fields(parsed: str = "_p") -> dict[str, Column]:
         f"'amount', coalesce(o.amount, 0)))"
     )
 
-    def when_ok(c: Column) -> Column:
-        return F.when(decodable, c)
-
     return {
         "decodable": decodable,
-        "cardId": when_ok(F.expr(_variant_text(f"{p}.cardId"))),
-        "userId": when_ok(F.expr(_variant_text(f"{p}.userId"))),
-        "issuedTimestamp": when_ok(F.coalesce(F.col(f"{p}.issuedTimestamp"), F.lit(0).cast("bigint"))),
-        "deliveredOn": when_ok(F.coalesce(F.col(f"{p}.deliveredOn"), F.lit(0).cast("bigint"))),
-        "orders": when_ok(orders).cast(_CART_ORDER_DDL),
+        "cardId": F.expr(_variant_text(f"{p}.cardId")),
+        "userId": F.expr(_variant_text(f"{p}.userId")),
+        "issuedTimestamp": F.coalesce(F.col(f"{p}.issuedTimestamp"), F.lit(0).cast("bigint")),
+        "deliveredOn": F.coalesce(F.col(f"{p}.deliveredOn"), F.lit(0).cast("bigint")),
+        "orders": orders.cast(_CART_ORDER_DDL),
     }
 
 
@@ -153,8 +151,8 @@ def decode_carts(
     parsed = spread(messages).select(*keep, parse_cart(F.col("value")).alias("_p"), *extra)
     fields = cart_fields("_p")
     if reject_unknown:
-        known = fields["decodable"] & F.col("_known")
-        fields = {k: (known if k == "decodable" else F.when(known, c)) for k, c in fields.items()}
+        fields["decodable"] = fields["decodable"] & F.col("_known")
+    bad = None
     if strict:
         bad = F.raise_error(
             F.concat(
@@ -164,9 +162,23 @@ def decode_carts(
                 F.coalesce(F.col("offset").cast("string"), F.lit("?")),
             )
         )
-        ok = fields["decodable"]
-        fields = {k: F.when(ok, c).otherwise(bad) for k, c in fields.items()}
-    return parsed.select(*keep, *[c.alias(k) for k, c in fields.items()])
+    return _flagged(parsed, keep, fields, bad)
+
+
+def _flagged(parsed: DataFrame, keep: list[str], fields: dict[str, Column], bad: Column | None = None) -> DataFrame:
+    """``keep``, ``decodable`` and the fields, null where the value did not decode.
+
+    The decodable test is computed once, in its own projection; every field
+    then refers to that column.  Catalyst does not inline a costly
+    expression into several references, so the test runs once per value.
+    """
+    staged = parsed.select(*keep, "_p", fields["decodable"].alias("_ok"))
+    ok = F.col("_ok")
+    if bad is None:
+        cols = [F.when(ok, c).alias(k) for k, c in fields.items() if k != "decodable"]
+        return staged.select(*keep, ok.alias("decodable"), *cols)
+    cols = [F.when(ok, c).otherwise(bad).alias(k) for k, c in fields.items() if k != "decodable"]
+    return staged.select(*keep, F.when(ok, ok).otherwise(bad).alias("decodable"), *cols)
 
 
 def parse_shipping(value: Column) -> Column:
@@ -195,7 +207,7 @@ def shipping_fields(parsed: str = "_p") -> dict[str, Column]:
     )
     out = {"decodable": decodable}
     for n in ("cartId", "address", "city", "zipCode", "state"):
-        out[n] = F.when(decodable, F.expr(_variant_text(f"{p}.{n}")))
+        out[n] = F.expr(_variant_text(f"{p}.{n}"))
     return out
 
 
@@ -203,8 +215,7 @@ def decode_shipping(messages: DataFrame, keep: list[str] | None = None) -> DataF
     """Decode the ``value`` of shipping topic records into typed addresses."""
     keep = keep if keep is not None else ["partition", "offset"]
     parsed = spread(messages).select(*keep, parse_shipping(F.col("value")).alias("_p"))
-    fields = shipping_fields("_p")
-    return parsed.select(*keep, *[c.alias(k) for k, c in fields.items()])
+    return _flagged(parsed, keep, shipping_fields("_p"))
 
 
 def encode_json(record: Column) -> Column:
@@ -222,9 +233,10 @@ def _only_decodable(parsed: DataFrame, keep: list[str], fields: dict[str, Column
     and the check sits above the generator, so each value is parsed once.
     """
     names = [k for k in fields if k != "decodable"]
-    one = F.when(fields["decodable"], F.array(F.struct(*[fields[k].alias(k) for k in names])))
+    staged = parsed.select(*keep, "_p", fields["decodable"].alias("_ok"))
+    one = F.when(F.col("_ok"), F.array(F.struct(*[fields[k].alias(k) for k in names])))
     return (
-        parsed.select(*keep, F.explode_outer(one).alias("_rec"))
+        staged.select(*keep, F.explode_outer(one).alias("_rec"))
         .where(F.col("_rec").isNotNull())
         .select(*keep, *[F.col(f"_rec.{k}").alias(k) for k in names])
     )
