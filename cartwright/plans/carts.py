@@ -79,22 +79,17 @@ def cart_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_dedup(messages: DataFrame) -> DataFrame:
     """First record of every distinct (key, value), with its number of records.
 
-    Equal key and value (nulls equal) make one message; the kept record has
-    the smallest (timestamp, partition, offset).  One aggregation by the
-    message's content does both the pick and the count: distinct records are
-    counted from the (partition, offset) pairs seen, so exact copies of one
-    record count once.  Key and value are compared exactly, byte for byte.
+    Equal key and value (nulls equal, compared byte for byte) make one
+    message; the kept record has the smallest (timestamp, partition, offset).
+    Exact copies of a record are removed first by a whole-row ``distinct``,
+    which hashes on every column and so spreads even a heavily resent
+    message over many tasks.  The per-message pick and count are then
+    combinable aggregates, folded map-side before the shuffle by message.
     """
-    m = messages.select(
-        "key",
-        "value",
-        "partition",
-        "offset",
-        "timestamp",
-    )
-    g = m.groupBy(F.col("key"), F.col("value")).agg(
+    records = messages.select("key", "value", "partition", "offset", "timestamp").distinct()
+    g = records.groupBy("key", "value").agg(
         F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
-        F.count_distinct("partition", "offset").alias("copies"),
+        F.count(F.lit(1)).alias("copies"),
     )
     return g.select(
         "first.partition",
