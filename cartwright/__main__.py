@@ -73,8 +73,10 @@ def main(argv: list[str] | None = None) -> int:
     from cartwright.sources.topics import read_topic_stream
     from cartwright.streaming.ingest import start_sales_ingest
 
-    position = args.start if args.start in ("earliest", "latest") else "earliest"
-    start_time = None if args.start in ("earliest", "latest") else args.start
+    at_time = args.start not in ("earliest", "latest")
+    # Kafka seeks to a time itself; a files topic is read from the start and cut per partition.
+    position = args.start if not at_time or args.transport == "kafka" else "earliest"
+    start_time = args.start if at_time else None
     messages = read_topic_stream(spark, args.transport, args.location, [args.topic], position, args.checkpoint)
     query = start_sales_ingest(
         messages, args.table, args.checkpoint, args.quarantine, trigger=args.trigger, start_time=start_time
