@@ -290,6 +290,18 @@ SELECT productId, catalog_id, productCategory, price, weight FROM (
 WHERE rn = 1
 """
 
+CATALOG_REJECTS_SQL = """
+SELECT catalog_id, attributes, reason FROM (
+  SELECT catalog_id, attributes,
+         CASE WHEN attributes['id'] IS NULL THEN 'missing id'
+              WHEN attributes['category'] IS NULL THEN 'missing category'
+              WHEN attributes['price'] IS NULL THEN 'missing price'
+              WHEN NOT regexp_full_match(trim(attributes['price'], ' '), '[0-9]+(\\.[0-9]+)?') THEN 'unparsable price'
+         END AS reason
+  FROM product_catalog)
+WHERE reason IS NOT NULL
+"""
+
 GEO_HIERARCHY_FLATTEN_SQL = """
 SELECT region_id, country, state, city,
        CASE WHEN city IS NOT NULL THEN city_weight[city] END AS weight

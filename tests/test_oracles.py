@@ -14,6 +14,7 @@ PAIRS = [
     (sales_reports.revenue_moving_average_7d, sales_reports.REVENUE_MOVING_AVERAGE_7D_SQL),
     (checkout.catalog_typed, checkout.CATALOG_TYPED_SQL),
     (checkout.catalog_current, checkout.CATALOG_CURRENT_SQL),
+    (checkout.catalog_rejects, checkout.CATALOG_REJECTS_SQL),
     (checkout.geo_hierarchy_flatten, checkout.GEO_HIERARCHY_FLATTEN_SQL),
     (checkout.order_lines_enrich, checkout.ORDER_LINES_ENRICH_SQL),
     (checkout.issue_and_delivery_days, checkout.ISSUE_AND_DELIVERY_DAYS_SQL),
