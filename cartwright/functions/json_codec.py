@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
 
@@ -254,3 +255,10 @@ def decodable_addresses(messages: DataFrame, keep: list[str] | None = None) -> D
     keep = keep if keep is not None else ["partition", "offset"]
     parsed = spread(messages).select(*keep, parse_shipping(F.col("value")).alias("_p"))
     return _only_decodable(parsed, keep, shipping_fields("_p"))
+
+
+def encode_records(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """One ``value`` column: each row as JSON text with the fields of
+    ``schema`` in their declared order, nulls written as null."""
+    fields = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return df.select(encode_json(F.struct(*fields)).alias("value"))

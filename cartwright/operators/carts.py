@@ -21,6 +21,12 @@ MESSAGE_FIELDS = ["topic", "partition", "offset", "key", "timestamp"]
 CART_FIELDS = ["cardId", "userId", "issuedTimestamp", "deliveredOn", "orders"]
 
 
+def message_value(messages: DataFrame) -> DataFrame:
+    """Only the payload of topic records: ``value`` as text, without key,
+    position or broker time."""
+    return messages.select(F.col("value").cast("string").alias("value"))
+
+
 def decoded_records(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every record with ``decodable`` and the typed cart; copies not removed."""
     return decode_carts(messages, keep=keep if keep is not None else MESSAGE_FIELDS)

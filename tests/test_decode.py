@@ -97,3 +97,22 @@ def test_reject_unknown_fields(spark):
     strict = {r.offset: r.decodable for r in decode_carts(df, keep=["offset"], reject_unknown=True).collect()}
     assert lenient == {0: True, 1: True, 2: True, 3: True, 4: True}
     assert strict == {0: True, 1: False, 2: False, 3: False, 4: True}
+
+
+def test_encode_then_decode_round_trip(spark):
+    from cartwright import schemas
+    from cartwright.functions.json_codec import decode_carts, encode_records
+    from cartwright.operators.carts import message_value
+
+    # Made-up carts, one with nulls and an empty order list.
+    carts = spark.createDataFrame(
+        [("c1", "u1", 86400, 345600, [("o1", "p", "k", 2.5, 3), ("o2", None, None, 0.0, 0)]),
+         ("c2", None, 0, 0, [])],
+        schemas.CART,
+    )
+    values = message_value(encode_records(carts, schemas.CART))
+    assert values.columns == ["value"]
+    first = values.first().value
+    assert first.startswith('{"cardId":"c1","userId":"u1","issuedTimestamp":86400,"deliveredOn":345600,"orders":')
+    back = decode_carts(values, keep=[])
+    assert [tuple(r[1:]) for r in back.collect()] == [tuple(r) for r in carts.collect()]
