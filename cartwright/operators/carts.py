@@ -96,7 +96,7 @@ def flat_lines(decoded: DataFrame, carry: list[str]) -> DataFrame:
     )
 
 
-def unique_carts(messages: DataFrame, with_orders: bool = False) -> DataFrame:
+def unique_carts(messages: DataFrame, with_orders: bool = False, with_time: bool = False) -> DataFrame:
     """Each cart once: the earliest decodable record of every non-null cardId.
 
     "Earliest" is the smallest (broker timestamp, partition, offset).  One
@@ -104,7 +104,8 @@ def unique_carts(messages: DataFrame, with_orders: bool = False) -> DataFrame:
     in every column, this also removes copies without a separate shuffle.
     Partial aggregation runs before the shuffle, so a cart resent many times
     is combined map-side.  With ``with_orders`` the chosen record's orders
-    (the unique cart lines) are kept in column ``orders``.
+    (the unique cart lines) are kept in column ``orders``, together with its
+    broker ``timestamp``; ``with_time`` keeps only the timestamp.
     """
     d = decodable_carts(messages, keep=["partition", "offset", "timestamp"]).where("cardId IS NOT NULL")
     payload = [
@@ -136,6 +137,8 @@ def unique_carts(messages: DataFrame, with_orders: bool = False) -> DataFrame:
     ]
     if with_orders:
         cols += ["r.timestamp", "r.orders"]
+    elif with_time:
+        cols += ["r.timestamp"]
     return picked.select(*cols)
 
 

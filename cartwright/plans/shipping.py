@@ -325,3 +325,25 @@ def read_address_history(spark: SparkSession, history_log: str) -> DataFrame:
     rows = read_batches(spark, history_log)
     newest = rows.groupBy("cartId").agg(F.max("batch_id").alias("batch_id"))
     return rows.join(newest, ["cartId", "batch_id"]).drop("batch_id")
+
+
+def cart_shipping_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds between each cart's first cart message and its first shipping message.
+
+    The two messages of a checkout are sent separately, so the gap measures
+    how far the feeds drift apart; a negative lag means the address arrived
+    first.  One row per cart of the unique carts that also has a decodable
+    shipping record: cardId, cart_time, ship_time, lag_seconds.
+    """
+    carts = unique_carts(read_table(spark, data_dir, "cart_messages"), with_time=True).select(
+        "cardId", F.col("timestamp").alias("cart_time")
+    )
+    first_ship = (
+        _addresses(spark, data_dir)
+        .where("cartId IS NOT NULL")
+        .groupBy(F.col("cartId").alias("cardId"))
+        .agg(F.min("timestamp").alias("ship_time"))
+    )
+    j = carts.join(first_ship, "cardId")
+    lag = (F.unix_micros("ship_time") - F.unix_micros("cart_time")) / 1_000_000.0
+    return j.select("cardId", "cart_time", "ship_time", lag.alias("lag_seconds"))

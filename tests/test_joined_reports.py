@@ -237,3 +237,16 @@ def test_copurchase_pairs_on_real_carts(spark, case):
                 want[(ps[i], ps[j])] += 1
     got = {(r.product_a, r.product_b): r.carts for r in baskets.product_copurchase_pairs(spark, d).collect()}
     assert got == dict(want)
+
+
+def test_cart_shipping_lag(spark, case):
+    d, m = case
+    first_ship = {}
+    for r in m.ships.values():
+        if r["ok"] and r["addr"]["cartId"] is not None:
+            c = r["addr"]["cartId"]
+            first_ship[c] = min(first_ship.get(c, r["timestamp"]), r["timestamp"])
+    want = {cid: (first_ship[cid] - r["timestamp"]).total_seconds() for cid, r in m.unique.items() if cid in first_ship}
+    got = {r.cardId: r.lag_seconds for r in shipping.cart_shipping_lag(spark, d).collect()}
+    assert set(got) == set(want)
+    assert all(abs(got[k] - v) < 1e-6 for k, v in want.items())
