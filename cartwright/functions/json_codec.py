@@ -155,14 +155,12 @@ def decode_carts(
         fields["decodable"] = fields["decodable"] & F.col("_known")
     bad = None
     if strict:
-        bad = F.raise_error(
-            F.concat(
-                F.lit("undecodable cart record at partition "),
-                F.coalesce(F.col("partition").cast("string"), F.lit("?")),
-                F.lit(" offset "),
-                F.coalesce(F.col("offset").cast("string"), F.lit("?")),
-            )
-        )
+        where = [
+            F.concat(F.lit(f" {c} "), F.coalesce(F.col(c).cast("string"), F.lit("?")))
+            for c in ("partition", "offset")
+            if c in keep
+        ]
+        bad = F.raise_error(F.concat(F.lit("undecodable cart record"), *where))
     return _flagged(parsed, keep, fields, bad)
 
 

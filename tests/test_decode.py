@@ -116,3 +116,12 @@ def test_encode_then_decode_round_trip(spark):
     assert first.startswith('{"cardId":"c1","userId":"u1","issuedTimestamp":86400,"deliveredOn":345600,"orders":')
     back = decode_carts(values, keep=[])
     assert [tuple(r[1:]) for r in back.collect()] == [tuple(r) for r in carts.collect()]
+
+
+def test_strict_mode_without_position_columns(spark):
+    from cartwright.functions.json_codec import decode_carts
+
+    # A made-up broken value with no partition or offset columns.
+    df = spark.createDataFrame([("{broken",)], "value STRING")
+    with pytest.raises(Exception, match="undecodable cart record"):
+        decode_carts(df, keep=[], strict=True).collect()
