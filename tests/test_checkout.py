@@ -52,7 +52,10 @@ def test_publish_to_files_and_read_back(spark, sf0001, scratch_dir):
 
     msgs = checkout.checkout_publish(spark, sf0001)
     publish(msgs, "files", scratch_dir, "cart-topic")
-    back = spark.read.json(f"{scratch_dir}/cart-topic")
+    from cartwright.sources.topics import read_topic_batch
+
+    back = read_topic_batch(spark, "files", scratch_dir, ["cart-topic"], file_format="json")
     assert Counter((r.key, r.value) for r in back.collect()) == Counter((r.key, r.value) for r in msgs.collect())
+    assert {r.topic for r in back.collect()} == {"cart-topic"}
     with pytest.raises(ValueError):
         publish(msgs, "pigeon", scratch_dir, "cart-topic")
