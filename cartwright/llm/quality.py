@@ -97,14 +97,14 @@ def votes(c: Column) -> Column:
     n = F.greatest(c["n_words"], F.lit(1))
     capitals = c["n_capitals"] / F.greatest(c["n_letters"], F.lit(1))
     mean_length = c["word_chars"] / n
-    prose = (c["n_symbols"] <= 0.02 * n) & (c["n_stops"] >= 0.02 * n) & (capitals <= 0.2) & (c["n_repeat_words"] <= 0.1 * n)
+    prose = (c["n_symbols"] <= 0.02 * n) & (c["n_stops"] >= 0.02 * n) & (capitals <= 0.2) & (c["n_repeat_words"] <= 0.2 * n)
     bad = lambda condition: F.when(condition, "0").otherwise("-")
     return F.concat(
         F.when(c["n_words"] < 10, "0").when(c["n_words"] >= 50, "1").otherwise("-"),
         F.when(prose & (c["n_words"] > 0), "1").otherwise("-"),
         bad(c["n_symbols"] >= 0.2 * n),
         bad(c["n_repeat_words"] >= 0.2 * n),
-        bad(c["n_dup_lines"] >= 0.3 * F.greatest(c["n_lines"], F.lit(1))),
+        bad(c["n_dup_lines"] >= 0.5 * F.greatest(c["n_lines"], F.lit(1))),
         bad(capitals >= 0.6),
         bad(c["n_shouts"] >= 0.4 * n),
         bad(~mean_length.between(2, 20)),

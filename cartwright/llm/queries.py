@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwright.llm import quality as Q
 from cartwright.llm import toxicity as X
+from cartwright.llm import urls as U
 from cartwright.llm.tables import with_text_struct, written
 from cartwright.sources.tables import read_table
 
@@ -45,3 +46,17 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+URL_RULES = [
+    U.HostRule("allow", "com", "/"),
+    U.HostRule("block", "example.com", "/en/"),
+    U.HostRule("allow", "www.example.com", "/en/"),
+    U.HostRule("block", "net", "/es/"),
+    U.HostRule("block", "net", "/fr/"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL: by host rule, or else by the character models."""
+    return U.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
