@@ -2,16 +2,54 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.llm import captures as A
+from cartwright.llm import leaks, pieces
 from cartwright.llm import quality as Q
 from cartwright.llm import toxicity as X
 from cartwright.llm import urls as U
 from cartwright.llm.tables import with_text_struct, written
+from cartwright.sources.scratch import scratch_folder
 from cartwright.sources.tables import read_table
 
 
+def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC files and index every capture in global order.
+
+    Pages carry no capture time.  Their ids rise as the crawl went on, so an id
+    counts as seconds.
+    """
+    pages = read_table(spark, data_dir, "pages").select(
+        F.col("page_id").alias("capture_id"), "url", F.timestamp_seconds("page_id").alias("captured_at"), F.col("html").alias("payload")
+    )
+    index = A.archive_index(pages, scratch_folder(spark, "archives"))
+    return index.select(
+        F.col("capture_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to",
+        "url_key", "captured_at", F.element_at(F.split("archive", "/"), -1).alias("archive"), "offset",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place where a document holds a benchmark item, whole or with small edits."""
+    return leaks.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's whole text as SentencePiece ids, proven to decode to the same text."""
+    encoded = pieces.encode(read_table(spark, data_dir, "documents"), piece_model(), keep=["doc_id"])
+    return encoded.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens")
+
+
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every document's whole text and whether it is good enough to keep."""
     documents = read_table(spark, data_dir, "documents")
