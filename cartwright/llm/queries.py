@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartwright.llm import captures as A
 from cartwright.llm import leaks, pieces
 from cartwright.llm import quality as Q
+from cartwright.llm import repeats as R
 from cartwright.llm import toxicity as X
 from cartwright.llm import urls as U
 from cartwright.llm.tables import with_text_struct, written
@@ -50,6 +51,19 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once passages that an earlier one has are cut out."""
+    found = R.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select(
+        "doc_id",
+        (F.octet_length("kept") + size).cast("long").alias("n_bytes"),
+        size.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every document's whole text and whether it is good enough to keep."""
     documents = read_table(spark, data_dir, "documents")
