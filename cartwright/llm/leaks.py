@@ -58,7 +58,7 @@ class Items:
         per_item = [_grams(t) for t in self.texts]
         grams = np.concatenate([*per_item, np.zeros(0, np.uint64)])
         order = np.argsort(grams, kind="stable")
-        self.grams = grams[order]
+        self.grams, self.first, self.count = np.unique(grams[order], return_index=True, return_counts=True)
         self.item = np.repeat(np.arange(len(per_item)), [len(g) for g in per_item])[order]
         self.place = np.concatenate([*(np.arange(len(g)) for g in per_item), np.zeros(0, np.int64)]).astype(np.int64)[order]
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
@@ -95,25 +95,40 @@ def find(s: Slice, items: Items) -> list[tuple[int, int, int, int, int]]:
     data = fold(s.data)
     grams = _grams(data)
     at = np.flatnonzero(items.filter[(grams * _SPREAD) >> np.uint64(64 - _FILTER_BITS)])
-    low = np.searchsorted(items.grams, grams[at], side="left")
-    count = np.searchsorted(items.grams, grams[at], side="right") - low
+    slot = np.minimum(np.searchsorted(items.grams, grams[at]), len(items.grams) - 1)
+    same = items.grams[slot] == grams[at]
+    at, slot = at[same], slot[same]
     owner = s.owner(at)
-    inside = (count > 0) & (at + Q <= s.offsets[owner + 1])
-    at, low, count, owner = at[inside], low[inside], count[inside], owner[inside]
+    inside = at + Q <= s.offsets[owner + 1]
+    at, slot, owner = at[inside], slot[inside], owner[inside]
     if not len(at):
         return []
+    low, count = items.first[slot], items.count[slot]
     entry = np.repeat(low - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
-    item, diagonal, text = items.item[entry], np.repeat(at, count) - items.place[entry], np.repeat(owner, count)
+    item, place, text = items.item[entry], items.place[entry], np.repeat(owner, count)
+    # Few pairs of a text and an item share enough q-grams at all.
+    pair = text * len(items.ids) + item
+    _, which, shared = np.unique(pair, return_inverse=True, return_counts=True)
+    likely = shared[which] >= items.bounds[item]
+    item, place, text, pair = item[likely], place[likely], text[likely], pair[likely]
+    diagonal = np.repeat(at, count)[likely] - place
 
     half = items.edits[item] + 1
     base = len(s.data) + int(max(map(len, items.texts)))
     found = []
     for shift in (0, 1):
         band = (diagonal + base + shift * half) // items.width[item]
-        key = (text * len(items.ids) + item) * (2 * base + 2) + band
-        keys, first, shared = np.unique(key, return_index=True, return_counts=True)
-        enough = shared >= items.bounds[item[first]]
-        found += [(int(text[f]), int(item[f]), int(b) * int(items.width[item[f]]) - base - shift * int(half[f])) for f, b in zip(first[enough], band[first[enough]], strict=True)]
+        key = pair * (2 * base + 2) + band
+        # A q-gram of the item counts once, however often the text repeats it.
+        order = np.lexsort((place, key))
+        ordered = key[order]
+        new = np.ones(len(key), bool)
+        new[1:] = (ordered[1:] != ordered[:-1]) | (place[order][1:] != place[order][:-1])
+        rows = order[new]
+        _, first, shared = np.unique(key[rows], return_index=True, return_counts=True)
+        rows = rows[first][shared >= items.bounds[item[rows[first]]]]
+        starts = band[rows] * items.width[item[rows]] - base - shift * half[rows]
+        found += zip(text[rows].tolist(), item[rows].tolist(), starts.tolist(), strict=True)
 
     out: list[tuple[int, int, int, int, int]] = []
     for t, i, start in sorted(found):

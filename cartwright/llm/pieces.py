@@ -28,7 +28,7 @@ from cartwright.llm.vectors import Rolling, Slice, slices
 _NORMAL, _USER_DEFINED, _BYTE = 1, 4, 6
 _BPE = 2
 LONG_CHUNK = 128
-_FILTER_BITS = 20
+_TABLE_BITS = 20
 
 
 @dataclass
@@ -53,8 +53,11 @@ class Transducer:
         order = np.argsort(hashes)
         self.hashes = hashes[order]
         self.ids = np.array(list(by_bytes.values()))[order]
-        self.filter = np.zeros(1 << _FILTER_BITS, bool)
-        self.filter[self.hashes >> np.uint64(64 - _FILTER_BITS)] = True
+        # The leading bits of a hash lead to its first slot; few slots share them.
+        leading = (self.hashes >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+        self.slots = np.full(1 << _TABLE_BITS, -1, np.int32)
+        self.slots[leading[::-1]] = np.arange(len(leading), dtype=np.int32)[::-1]
+        self.chain = int(np.bincount(leading).max(initial=0))
         self.joins = np.zeros(1 << 16, bool)
         for p in by_bytes:
             b = np.frombuffer(p, np.uint8).astype(np.int64)
@@ -104,49 +107,57 @@ def normalise(s: Slice, prefix: bool) -> tuple[np.ndarray, np.ndarray]:
     return data, s.offsets + np.concatenate([[0], np.cumsum(some)])
 
 
-def _arcs(t: Transducer, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte, length and piece of every arc that fits inside its chunk."""
+def _arcs(t: Transducer, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """Chunk, first byte in it, length and piece of every arc that fits inside its chunk."""
     rolling = Rolling(data)
     sizes = ends - starts
-    place = np.repeat(starts - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
-    left = np.repeat(ends, sizes) - place
+    chunk = np.repeat(np.arange(len(starts), dtype=np.int32), sizes)
+    inner = (np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32)
     found = []
     for length in t.lengths:
-        fits = left >= length
-        place, left = place[fits], left[fits]
-        if not len(place):
+        fits = inner + length <= sizes[chunk]
+        chunk, inner = chunk[fits], inner[fits]
+        if not len(chunk):
             break
+        place = starts[chunk] + inner
         h = rolling.between(place, place + length)
-        maybe = np.flatnonzero(t.filter[h >> np.uint64(64 - _FILTER_BITS)])
-        slot = np.minimum(np.searchsorted(t.hashes, h[maybe]), len(t.hashes) - 1)
-        hit = t.hashes[slot] == h[maybe]
-        piece = t.ids[slot[hit]]
-        right = t.sizes[piece] == length
-        found.append((place[maybe[hit]][right], np.full(int(right.sum()), length), piece[right]))
-    return tuple(np.concatenate(c) for c in zip(*found, strict=True))
-
-
-def _relax(t: Transducer, starts: np.ndarray, ends: np.ndarray, arcs: tuple, n: int) -> np.ndarray:
-    """For each position, the last piece of the best path from its chunk's start."""
-    first, length, piece = arcs
-    # Position 0 of one chunk is the end of another, so each chunk keeps its end apart, one place on.
-    shift = np.searchsorted(starts, first, side="right") - 1
+        slot = t.slots[(h >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)]
+        some = np.flatnonzero(slot >= 0)
+        h, slot = h[some], slot[some]
+        for k in range(t.chain):
+            at = np.minimum(slot + k, len(t.hashes) - 1)
+            hit = t.hashes[at] == h
+            piece = t.ids[at[hit]]
+            arc = some[hit]
+            found.append((chunk[arc], inner[arc], np.full(len(arc), length, np.int32), piece))
+            some, h, slot = some[~hit], h[~hit], slot[~hit]
+    return [np.concatenate(c) for c in zip(*found, strict=True)]
+
+
+def _relax(t: Transducer, starts: np.ndarray, arcs: list[np.ndarray], n: int) -> np.ndarray:
+    """For each position, the last piece of the best path from its chunk's start.
+
+    The end of one chunk is the start of the next, so chunk ``c`` has its positions
+    ``c`` places further on.
+    """
+    chunk, inner, length, piece = arcs
     cost, last = np.full(n + len(starts) + 1, np.inf), np.full(n + len(starts) + 1, -1)
     cost[starts + np.arange(len(starts))] = 0
-    source = first + shift
-    depth = first + length - starts[shift]
-    key = depth * (max(t.lengths) + 1) + length
+    key = ((inner + length) * 64 + length).astype(np.uint16)
     order = np.argsort(key, kind="stable")
-    edges = np.flatnonzero(np.diff(key[order])) + 1
+    key = key[order]
+    source = (starts[chunk] + chunk + inner)[order]
+    piece = piece[order]
     weight = t.weights[piece]
-    for group in np.split(order, edges):
-        a = source[group]
-        b = a + length[group[0]] if len(group) else a
-        new = cost[a] + weight[group]
+    edges = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1).tolist(), len(key)]
+    for low, high in zip(edges, edges[1:], strict=False):
+        a = source[low:high]
+        b = a + int(key[low]) % 64
+        new = cost[a] + weight[low:high]
         better = new < cost[b]
         b = b[better]
         cost[b] = new[better]
-        last[b] = piece[group[better]]
+        last[b] = piece[low:high][better]
     return last
 
 
@@ -186,33 +197,34 @@ def encode_slice(t: Transducer, s: Slice) -> tuple[np.ndarray, np.ndarray]:
     u_starts, u_ends = starts[one], ends[one]
 
     long = u_ends - u_starts > LONG_CHUNK
-    a, b = u_starts[~long], u_ends[~long]
-    chunks, tokens = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    short = np.flatnonzero(~long)
+    a, b = u_starts[short], u_ends[short]
+    count = np.zeros(len(one), np.int64)
+    steps = []
     if len(a):
-        last = _relax(t, a, b, _arcs(t, data, a, b), len(data))
-        at, stop, alive = b + np.arange(len(a)), a + np.arange(len(a)), np.arange(len(a))
-        steps = []
-        while len(alive):
+        last = _relax(t, a, _arcs(t, data, a, b), len(data))
+        chunk, at, stop = short, b + np.arange(len(a)), a + np.arange(len(a))
+        while len(chunk):
             piece = last[at]
-            steps.append((alive, piece))
+            steps.append((chunk, piece))
+            count[chunk] += 1
             at = at - t.sizes[piece]
             going = at > stop
-            at, stop, alive = at[going], stop[going], alive[going]
-        chunks = np.concatenate([c for c, _ in steps[::-1]])
-        tokens = np.concatenate([p for _, p in steps[::-1]])
-        chunks = np.flatnonzero(~long)[chunks]
-    for k in np.flatnonzero(long):
-        path = _long_path(t, data[u_starts[k] : u_ends[k]].tobytes())
-        chunks, tokens = np.append(chunks, np.full(len(path), k)), np.append(tokens, path)
-    order = np.argsort(chunks, kind="stable")
-    tokens = tokens[order]
-    count = np.bincount(chunks, minlength=len(one))
+            chunk, at, stop = chunk[going], at[going], stop[going]
+    paths = {k: _long_path(t, data[u_starts[k] : u_ends[k]].tobytes()) for k in np.flatnonzero(long)}
+    for k, path in paths.items():
+        count[k] = len(path)
     begin = np.cumsum(count) - count
+    tokens = np.zeros(int(count.sum()), np.int32)
+    for back, (chunk, piece) in enumerate(steps, 1):
+        tokens[begin[chunk] + count[chunk] - back] = piece
+    for k, path in paths.items():
+        tokens[begin[k] : begin[k] + count[k]] = path
 
     each = count[which]
     gather = np.repeat(begin[which] - (np.cumsum(each) - each), each) + np.arange(each.sum())
     owner = np.searchsorted(offsets, starts, side="right") - 1
-    return tokens[gather].astype(np.int32), np.bincount(owner, weights=each, minlength=len(s.ids)).astype(np.int64)
+    return tokens[gather], np.bincount(owner, weights=each, minlength=len(s.ids)).astype(np.int64)
 
 
 def decode_ids(t: Transducer, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -37,7 +37,9 @@ from cartwright.llm.tables import free_name
 from cartwright.llm.vectors import Rolling, Slice, mix, slices, sliding
 
 ANCHOR = 20
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 8 << 20
+BUCKETS_PER_BLOCK = 2
+SLICE = 1 << 19
 HOT_BLOCKS = 256
 LAST = (1 << 63) - 1
 
@@ -45,13 +47,15 @@ LAST = (1 << 63) - 1
 def suffix_owners(data: np.ndarray, starts: np.ndarray, documents: np.ndarray, width: int) -> np.ndarray:
     """For each suffix, the smallest document among those that begin with the same ``width`` bytes."""
     at = np.lib.stride_tricks.sliding_window_view(data, 8)
+    word = lambda offset: np.ascontiguousarray(at[starts + offset]).view(np.uint64).ravel().byteswap()
     offsets = [*range(0, width - 7, 8), width - 8]
-    keys = [np.ascontiguousarray(at[starts + o]).view(np.uint64).ravel().byteswap() for o in offsets]
-    order = np.lexsort(keys[::-1])
+    order = np.arange(len(starts))
+    for offset in offsets[::-1]:
+        order = order[np.argsort(word(offset)[order], kind="stable")]
     new = np.zeros(len(order), bool)
     new[:1] = True
-    for key in keys:
-        ordered = key[order]
+    for offset in offsets:
+        ordered = word(offset)[order]
         new[1:] |= ordered[1:] != ordered[:-1]
     first = np.flatnonzero(new)
     least = np.minimum.reduceat(documents[order], first)
@@ -88,7 +92,7 @@ def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _dealt(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each bucket with the indices of its rows."""
+    """Each value of ``bucket`` with the indices of its rows."""
     order = np.argsort(bucket, kind="stable")
     ordered = bucket[order]
     edges = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(bucket) else []
@@ -96,8 +100,24 @@ def _dealt(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(ordered[low]), order[low:high]
 
 
+_CODEC = pa.Codec("zstd", 1)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """An array as compressed bytes, all first bytes of its values before all second bytes and so on."""
+    raw = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    return len(values).to_bytes(8, "little") + (_CODEC.compress(raw, asbytes=True) if raw else b"")
+
+
 def _unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(x.as_py() for x in column), kind)
+    """All arrays of a column in a row."""
+    size, parts = np.dtype(kind).itemsize, [np.zeros(0, kind)]
+    for value in column:
+        packed = value.as_py()
+        if n := int.from_bytes(packed[:8], "little"):
+            raw = np.frombuffer(_CODEC.decompress(packed[8:], n * size), np.uint8)
+            parts.append(np.ascontiguousarray(raw.reshape(size, n).T).view(kind).ravel())
+    return np.concatenate(parts)
 
 
 def _batch(rows: list[tuple], names: list[str], types: list) -> pa.RecordBatch:
@@ -110,7 +130,8 @@ def _anchor_requests(blocks: int, width: int):
 
     def pack(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         anchor, block, document = (np.concatenate(c) for c in zip(*found, strict=True))
-        order = np.lexsort((document, block, anchor))
+        found.clear()
+        order = np.lexsort((document, anchor, block))
         anchor, block, document = anchor[order], block[order], document[order]
         new = np.ones(len(anchor), bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | (block[1:] != block[:-1])
@@ -118,25 +139,23 @@ def _anchor_requests(blocks: int, width: int):
         last = np.append(first[1:], len(anchor)) - 1
         several = document[first] != document[last] if len(first) else np.zeros(0, bool)
         anchor, block = anchor[first] | several.astype(np.uint64), block[first].astype(np.uint32)
-        bucket = (mix(anchor & ~np.uint64(1)) % np.uint64(blocks)).astype(np.int64)
-        rows = [(b, anchor[i].tobytes(), block[i].tobytes()) for b, i in _dealt(bucket)]
+        bucket = (mix(anchor & ~np.uint64(1)) % np.uint64(BUCKETS_PER_BLOCK * blocks)).astype(np.int64)
+        rows = [(b, _pack(anchor[i]), _pack(block[i])) for b, i in _dealt(bucket)]
         return _batch(rows, ["bucket", "anchors", "blocks"], [pa.int32(), pa.binary(), pa.binary()])
 
     def run(batches):
         found, held = [], 0
         for batch in batches:
-            number = 0
             block = batch.column("block").to_numpy()
             order = batch.column("order").to_numpy()
             rows = pa.RecordBatch.from_arrays([pa.array(np.arange(batch.num_rows)), batch.column("text")], ["i", "text"])
-            for s in slices([rows], "i", "text"):
+            for s in slices([rows], "i", "text", SLICE):
                 anchors, _, _, owner = stretches(s, width)
                 found.append((anchors, block[s.ids[owner]], order[s.ids[owner]]))
                 held += len(s.data)
-                number += 1
                 if held >= BLOCK_BYTES:
                     yield pack(found)
-                    found, held = [], 0
+                    held = 0
         if found:
             yield pack(found)
 
@@ -154,31 +173,29 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     several = np.bitwise_or.reduceat(packed & np.uint64(1), first) > 0
     shared = np.repeat((count > 1) | several, count)
     answer = (anchor | np.repeat(count >= HOT_BLOCKS, count).astype(np.uint64))[shared]
-    rows = [(b, answer[i].tobytes()) for b, i in _dealt(block[shared].astype(np.int64))]
+    rows = [(b, _pack(answer[i])) for b, i in _dealt(block[shared].astype(np.int64))]
     return pa.Table.from_batches([_batch(rows, ["block", "anchors"], [pa.int32(), pa.binary()])])
 
 
-_PIECES = "bucket int, block int, orders binary, starts binary, strings binary, bytes binary"
-_MARKS = "block int, keys binary, starts binary, strings binary"
+_PIECES = "bucket int, block int, orders binary, keys binary, starts binary, strings binary, bytes binary"
+_MARKS = "block int, orders binary, keys binary, starts binary, strings binary"
 
 
 def _shared_pieces(blocks: int, width: int):
     """The text around shared anchors, dealt by anchor; for anchors in very many blocks, string by string."""
-    types = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
+    types = [pa.int32(), pa.int32(), *[pa.binary()] * 5]
     names = [f.split()[0] for f in _PIECES.split(", ")]
 
     def run(documents: pa.Table, answers: pa.Table) -> pa.Table:
         known = np.sort(_unpack(answers["anchors"], np.uint64))
-        out = []
         if not len(known) or not documents.num_rows:
             return pa.Table.from_batches([_batch([], names, types)])
-        number = documents["block"][0].as_py()
-        order, key_of = documents["order"].to_numpy(), documents["key"].to_numpy()
-        at_row = 0
+        orders, keys = documents["order"].to_numpy(), documents["key"].to_numpy().astype(np.int32)
+        at_row, found = 0, []
         for batch in documents.select(["text"]).to_batches():
             rows = pa.RecordBatch.from_arrays([pa.array(np.arange(at_row, at_row + batch.num_rows)), batch.column("text")], ["i", "text"])
             at_row += batch.num_rows
-            for s in slices([rows], "i", "text"):
+            for s in slices([rows], "i", "text", SLICE):
                 anchor, first, size, owner = stretches(s, width)
                 slot = np.minimum(np.searchsorted(known, anchor), len(known) - 1)
                 shared = (known[slot] & ~np.uint64(1)) == anchor
@@ -186,17 +203,28 @@ def _shared_pieces(blocks: int, width: int):
                 hot = (known[slot[shared]] & np.uint64(1)) > 0
                 rolling = Rolling(s.data)
                 single, of = _ragged(first[hot], size[hot]), np.repeat(owner[hot], size[hot])
-                first = np.concatenate([first[~hot], single])
-                owner = np.concatenate([owner[~hot], of])
-                key = np.concatenate([anchor[~hot], rolling.between(single, single + width)])
+                first, owner = np.concatenate([first[~hot], single]), np.concatenate([owner[~hot], of])
                 size = np.concatenate([size[~hot], np.ones(len(single), np.int64)])
-                for bucket, i in _dealt((mix(key) % np.uint64(blocks)).astype(np.int64)):
-                    length = size[i] + width - 1
-                    row = s.ids[owner[i]]
-                    out.append((
-                        bucket, number, np.stack([order[row], key_of[row]]).tobytes(), (first[i] - s.offsets[owner[i]]).tobytes(),
-                        size[i].astype(np.int32).tobytes(), s.data[_ragged(first[i], length)].tobytes(),
-                    ))
+                content = rolling.between(first, first + size + width - 1)
+                bucket = mix(np.concatenate([anchor[~hot], content[len(first) - len(single) :]])) % np.uint64(BUCKETS_PER_BLOCK * blocks)
+                data = s.data[_ragged(first, size + width - 1)]
+                found.append((content, bucket.astype(np.int64), s.ids[owner], first - s.offsets[owner], size, data))
+        content, bucket, row, start, size, data = (np.concatenate(c) for c in zip(*found, strict=True))
+        found.clear()
+        # Equal stretches of this block: only those of the smallest document need an answer.
+        order = orders[row]
+        _, which = np.unique(content, return_inverse=True)
+        least = np.full(which.max(initial=-1) + 1, LAST)
+        np.minimum.at(least, which, order)
+        settled = order > least[which]
+        length = size + width - 1
+        begin = np.cumsum(length) - length
+        signed = np.where(settled, -size, size).astype(np.int32)
+        out = []
+        for b, i in _dealt(bucket):
+            asked = i[~settled[i]]
+            text = data[_ragged(begin[asked], length[asked])]
+            out.append((b, int(documents["block"][0].as_py()), *map(_pack, (order[i], keys[row[i]], start[i], signed[i], text))))
         return pa.Table.from_batches([_batch(out, names, types)])
 
     return run
@@ -206,11 +234,13 @@ def _later_copies(width: int):
     """Mark the strings of a bucket that a smaller document has too."""
 
     def run(table: pa.Table) -> pa.Table:
-        pairs = [np.frombuffer(x.as_py(), np.int64).reshape(2, -1) for x in table["orders"]]
-        order, key = np.concatenate(pairs, axis=1)
-        block = np.repeat(table["block"].to_numpy(), [p.shape[1] for p in pairs])
+        order, key = _unpack(table["orders"], np.int64), _unpack(table["keys"], np.int32)
         start, size = _unpack(table["starts"], np.int64), _unpack(table["strings"], np.int32).astype(np.int64)
         data = _unpack(table["bytes"], np.uint8)
+        block = np.repeat(table["block"].to_numpy(), [int.from_bytes(x.as_py()[:8], "little") for x in table["orders"]])
+        settled = size < 0
+        done = [a[settled] for a in (block, order, key, start, -size)]
+        block, order, key, start, size = (a[~settled] for a in (block, order, key, start, size))
         length = size + width - 1
         begin = np.cumsum(length) - length
         # Equal stretches share their suffixes, so only one of each kind is sorted, with its smallest document.
@@ -227,10 +257,10 @@ def _later_copies(width: int):
         closes = np.flatnonzero(later & np.append(edge[1:] | ~later[1:], True)) + 1
         piece = np.searchsorted(np.cumsum(size), opens, side="right")
         place = start[piece] + opens - (np.cumsum(size) - size)[piece]
-        rows = [
-            (b, key[piece[i]].tobytes(), place[i].tobytes(), (closes - opens)[i].tobytes()) for b, i in _dealt(block[piece])
-        ]
-        return pa.Table.from_batches([_batch(rows, ["block", "keys", "starts", "strings"], [pa.int32(), *[pa.binary()] * 3])])
+        marks = [block[piece], order[piece], key[piece], place, closes - opens]
+        block, order, key, place, count = (np.concatenate(pair) for pair in zip(marks, done, strict=True))
+        rows = [(b, *map(_pack, (order[i], key[i], place[i], count[i].astype(np.int32)))) for b, i in _dealt(block)]
+        return pa.Table.from_batches([_batch(rows, ["block", "orders", "keys", "starts", "strings"], [pa.int32(), *[pa.binary()] * 4])])
 
     return run
 
@@ -265,10 +295,12 @@ def remove_repeats(documents: DataFrame, width: int = 50, id_column: str = "doc_
     types = to_arrow_schema(schema).types
 
     def cut(rows: pa.Table, marked: pa.Table) -> pa.Table:
-        key, start, size = (_unpack(marked[c], np.int64) for c in ("keys", "starts", "strings"))
-        marks_of = dict(_dealt(key))
+        order, start = _unpack(marked["orders"], np.int64), _unpack(marked["starts"], np.int64)
+        key, size = _unpack(marked["keys"], np.int32), _unpack(marked["strings"], np.int32)
+        marks_of = {(int(order[i[0]]), int(key[i[0]])): i for _, i in _dealt(mix(order) ^ mix(key))}
         texts, spans = [], []
-        for name, value in zip(rows["key"].to_pylist(), rows["text"], strict=True):
+        names = zip(rows["order"].to_pylist(), rows["key"].to_numpy().astype(np.int32).tolist(), strict=True)
+        for name, value in zip(names, rows["text"], strict=True):
             data = np.frombuffer((value.as_py() or "").encode(), np.uint8)
             mine = marks_of.get(name)
             if mine is None:
