@@ -11,6 +11,7 @@ from cartwright.llm import captures as A
 from cartwright.llm import leaks, pieces
 from cartwright.llm import quality as Q
 from cartwright.llm import repeats as R
+from cartwright.llm import similar as S
 from cartwright.llm import toxicity as X
 from cartwright.llm import urls as U
 from cartwright.llm.tables import with_text_struct, written
@@ -64,6 +65,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of shingles and the group of near copies it belongs to."""
+    return S.similar_groups(read_table(spark, data_dir, "documents"))
+
+
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every document's whole text and whether it is good enough to keep."""
     documents = read_table(spark, data_dir, "documents")

@@ -24,8 +24,6 @@ each pair of block and bucket.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from cartwright.llm.packed import batch_of, dealt_out, pack, ragged, unpack
 from cartwright.llm.tables import free_name
 from cartwright.llm.vectors import Rolling, Slice, mix, slices, sliding
 
@@ -86,49 +85,10 @@ def stretches(s: Slice, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return anchors[first], first, size, s.owner(first)
 
 
-def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Positions ``starts[i] .. starts[i] + sizes[i] - 1`` of all stretches in a row."""
-    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-
-
-def _dealt(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each value of ``bucket`` with the indices of its rows."""
-    order = np.argsort(bucket, kind="stable")
-    ordered = bucket[order]
-    edges = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(bucket) else []
-    for low, high in zip(edges, [*edges[1:], len(bucket)], strict=True):
-        yield int(ordered[low]), order[low:high]
-
-
-_CODEC = pa.Codec("zstd", 1)
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """An array as compressed bytes, all first bytes of its values before all second bytes and so on."""
-    raw = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
-    return len(values).to_bytes(8, "little") + (_CODEC.compress(raw, asbytes=True) if raw else b"")
-
-
-def _unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    """All arrays of a column in a row."""
-    size, parts = np.dtype(kind).itemsize, [np.zeros(0, kind)]
-    for value in column:
-        packed = value.as_py()
-        if n := int.from_bytes(packed[:8], "little"):
-            raw = np.frombuffer(_CODEC.decompress(packed[8:], n * size), np.uint8)
-            parts.append(np.ascontiguousarray(raw.reshape(size, n).T).view(kind).ravel())
-    return np.concatenate(parts)
-
-
-def _batch(rows: list[tuple], names: list[str], types: list) -> pa.RecordBatch:
-    columns = zip(*rows, strict=True) if rows else [[] for _ in names]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
-
-
 def _anchor_requests(blocks: int, width: int):
     """Pack each anchor once per block it occurs in; the last bit says that several of its documents have it."""
 
-    def pack(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    def packed(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         anchor, block, document = (np.concatenate(c) for c in zip(*found, strict=True))
         found.clear()
         order = np.lexsort((document, anchor, block))
@@ -140,8 +100,8 @@ def _anchor_requests(blocks: int, width: int):
         several = document[first] != document[last] if len(first) else np.zeros(0, bool)
         anchor, block = anchor[first] | several.astype(np.uint64), block[first].astype(np.uint32)
         bucket = (mix(anchor & ~np.uint64(1)) % np.uint64(BUCKETS_PER_BLOCK * blocks)).astype(np.int64)
-        rows = [(b, _pack(anchor[i]), _pack(block[i])) for b, i in _dealt(bucket)]
-        return _batch(rows, ["bucket", "anchors", "blocks"], [pa.int32(), pa.binary(), pa.binary()])
+        rows = [(b, pack(anchor[i]), pack(block[i])) for b, i in dealt_out(bucket)]
+        return batch_of(rows, ["bucket", "anchors", "blocks"], [pa.int32(), pa.binary(), pa.binary()])
 
     def run(batches):
         found, held = [], 0
@@ -154,17 +114,17 @@ def _anchor_requests(blocks: int, width: int):
                 found.append((anchors, block[s.ids[owner]], order[s.ids[owner]]))
                 held += len(s.data)
                 if held >= BLOCK_BYTES:
-                    yield pack(found)
+                    yield packed(found)
                     held = 0
         if found:
-            yield pack(found)
+            yield packed(found)
 
     return run
 
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
     """Tell each block which of its anchors other documents have; the last bit marks anchors in very many blocks."""
-    packed, block = _unpack(table["anchors"], np.uint64), _unpack(table["blocks"], np.uint32)
+    packed, block = unpack(table["anchors"], np.uint64), unpack(table["blocks"], np.uint32)
     order = np.argsort(packed, kind="stable")
     packed, block = packed[order], block[order]
     anchor = packed & ~np.uint64(1)
@@ -173,8 +133,8 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     several = np.bitwise_or.reduceat(packed & np.uint64(1), first) > 0
     shared = np.repeat((count > 1) | several, count)
     answer = (anchor | np.repeat(count >= HOT_BLOCKS, count).astype(np.uint64))[shared]
-    rows = [(b, _pack(answer[i])) for b, i in _dealt(block[shared].astype(np.int64))]
-    return pa.Table.from_batches([_batch(rows, ["block", "anchors"], [pa.int32(), pa.binary()])])
+    rows = [(b, pack(answer[i])) for b, i in dealt_out(block[shared].astype(np.int64))]
+    return pa.Table.from_batches([batch_of(rows, ["block", "anchors"], [pa.int32(), pa.binary()])])
 
 
 _PIECES = "bucket int, block int, orders binary, keys binary, starts binary, strings binary, bytes binary"
@@ -187,9 +147,9 @@ def _shared_pieces(blocks: int, width: int):
     names = [f.split()[0] for f in _PIECES.split(", ")]
 
     def run(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        known = np.sort(_unpack(answers["anchors"], np.uint64))
+        known = np.sort(unpack(answers["anchors"], np.uint64))
         if not len(known) or not documents.num_rows:
-            return pa.Table.from_batches([_batch([], names, types)])
+            return pa.Table.from_batches([batch_of([], names, types)])
         orders, keys = documents["order"].to_numpy(), documents["key"].to_numpy().astype(np.int32)
         at_row, found = 0, []
         for batch in documents.select(["text"]).to_batches():
@@ -202,12 +162,12 @@ def _shared_pieces(blocks: int, width: int):
                 anchor, first, size, owner = anchor[shared], first[shared], size[shared], owner[shared]
                 hot = (known[slot[shared]] & np.uint64(1)) > 0
                 rolling = Rolling(s.data)
-                single, of = _ragged(first[hot], size[hot]), np.repeat(owner[hot], size[hot])
+                single, of = ragged(first[hot], size[hot]), np.repeat(owner[hot], size[hot])
                 first, owner = np.concatenate([first[~hot], single]), np.concatenate([owner[~hot], of])
                 size = np.concatenate([size[~hot], np.ones(len(single), np.int64)])
                 content = rolling.between(first, first + size + width - 1)
                 bucket = mix(np.concatenate([anchor[~hot], content[len(first) - len(single) :]])) % np.uint64(BUCKETS_PER_BLOCK * blocks)
-                data = s.data[_ragged(first, size + width - 1)]
+                data = s.data[ragged(first, size + width - 1)]
                 found.append((content, bucket.astype(np.int64), s.ids[owner], first - s.offsets[owner], size, data))
         content, bucket, row, start, size, data = (np.concatenate(c) for c in zip(*found, strict=True))
         found.clear()
@@ -221,11 +181,11 @@ def _shared_pieces(blocks: int, width: int):
         begin = np.cumsum(length) - length
         signed = np.where(settled, -size, size).astype(np.int32)
         out = []
-        for b, i in _dealt(bucket):
+        for b, i in dealt_out(bucket):
             asked = i[~settled[i]]
-            text = data[_ragged(begin[asked], length[asked])]
-            out.append((b, int(documents["block"][0].as_py()), *map(_pack, (order[i], keys[row[i]], start[i], signed[i], text))))
-        return pa.Table.from_batches([_batch(out, names, types)])
+            text = data[ragged(begin[asked], length[asked])]
+            out.append((b, int(documents["block"][0].as_py()), *map(pack, (order[i], keys[row[i]], start[i], signed[i], text))))
+        return pa.Table.from_batches([batch_of(out, names, types)])
 
     return run
 
@@ -234,9 +194,9 @@ def _later_copies(width: int):
     """Mark the strings of a bucket that a smaller document has too."""
 
     def run(table: pa.Table) -> pa.Table:
-        order, key = _unpack(table["orders"], np.int64), _unpack(table["keys"], np.int32)
-        start, size = _unpack(table["starts"], np.int64), _unpack(table["strings"], np.int32).astype(np.int64)
-        data = _unpack(table["bytes"], np.uint8)
+        order, key = unpack(table["orders"], np.int64), unpack(table["keys"], np.int32)
+        start, size = unpack(table["starts"], np.int64), unpack(table["strings"], np.int32).astype(np.int64)
+        data = unpack(table["bytes"], np.uint8)
         block = np.repeat(table["block"].to_numpy(), [int.from_bytes(x.as_py()[:8], "little") for x in table["orders"]])
         settled = size < 0
         done = [a[settled] for a in (block, order, key, start, -size)]
@@ -248,8 +208,8 @@ def _later_copies(width: int):
         least = np.full(len(one), LAST)
         np.minimum.at(least, which, order)
         at = np.cumsum(size[one]) - size[one]
-        owners = suffix_owners(data, _ragged(begin[one], size[one]), np.repeat(least, size[one]), width)
-        later = owners[_ragged(at[which], size)] < np.repeat(order, size)
+        owners = suffix_owners(data, ragged(begin[one], size[one]), np.repeat(least, size[one]), width)
+        later = owners[ragged(at[which], size)] < np.repeat(order, size)
         # Runs of marked strings, cut where one stretch ends.
         edge = np.zeros(len(later), bool)
         edge[np.cumsum(size) - size] = True
@@ -259,8 +219,8 @@ def _later_copies(width: int):
         place = start[piece] + opens - (np.cumsum(size) - size)[piece]
         marks = [block[piece], order[piece], key[piece], place, closes - opens]
         block, order, key, place, count = (np.concatenate(pair) for pair in zip(marks, done, strict=True))
-        rows = [(b, *map(_pack, (order[i], key[i], place[i], count[i].astype(np.int32)))) for b, i in _dealt(block)]
-        return pa.Table.from_batches([_batch(rows, ["block", "orders", "keys", "starts", "strings"], [pa.int32(), *[pa.binary()] * 4])])
+        rows = [(b, *map(pack, (order[i], key[i], place[i], count[i].astype(np.int32)))) for b, i in dealt_out(block)]
+        return pa.Table.from_batches([batch_of(rows, ["block", "orders", "keys", "starts", "strings"], [pa.int32(), *[pa.binary()] * 4])])
 
     return run
 
@@ -295,9 +255,9 @@ def remove_repeats(documents: DataFrame, width: int = 50, id_column: str = "doc_
     types = to_arrow_schema(schema).types
 
     def cut(rows: pa.Table, marked: pa.Table) -> pa.Table:
-        order, start = _unpack(marked["orders"], np.int64), _unpack(marked["starts"], np.int64)
-        key, size = _unpack(marked["keys"], np.int32), _unpack(marked["strings"], np.int32)
-        marks_of = {(int(order[i[0]]), int(key[i[0]])): i for _, i in _dealt(mix(order) ^ mix(key))}
+        order, start = unpack(marked["orders"], np.int64), unpack(marked["starts"], np.int64)
+        key, size = unpack(marked["keys"], np.int32), unpack(marked["strings"], np.int32)
+        marks_of = {(int(order[i[0]]), int(key[i[0]])): i for _, i in dealt_out(mix(order) ^ mix(key))}
         texts, spans = [], []
         names = zip(rows["order"].to_pylist(), rows["key"].to_numpy().astype(np.int32).tolist(), strict=True)
         for name, value in zip(names, rows["text"], strict=True):
