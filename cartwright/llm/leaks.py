@@ -16,8 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from cartwright.llm.tables import written
 from cartwright.llm.vectors import Slice, lower_ascii, slices
+from cartwright.operators.joins import maybe_broadcast
 
 Q = 8
 EDIT_SHARE = 0.1
@@ -176,8 +179,6 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
         return documents.select(F.col(id_column).alias("doc"), F.col(text).alias("text")).mapInArrow(run, schema)
 
-    from pyspark.sql.pandas.types import to_arrow_schema
-
     types = to_arrow_schema(schema).types
     found = search(0)
     for block in range(1, blocks):
@@ -187,5 +188,5 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
 def drop_leaked(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without any benchmark item, with their columns unchanged."""
-    leaked = find_leaks(documents, benchmark, id_column, text=text).select(id_column).distinct()
-    return documents.join(leaked, id_column, "left_anti")
+    leaked = written(find_leaks(documents, benchmark, id_column, text=text).select(id_column).distinct(), "leaked")
+    return documents.join(maybe_broadcast(leaked), id_column, "left_anti").select(*documents.columns)

@@ -22,7 +22,7 @@ def dealt_out(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(ordered[low]), order[low:high]
 
 
-_CODEC = pa.Codec("zstd", 1)
+_CODEC = pa.Codec("zstd", 3)
 
 
 def pack(values: np.ndarray) -> bytes:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.llm import captures as A
-from cartwright.llm import leaks, pieces
+from cartwright.llm import backoff, leaks, pieces
 from cartwright.llm import quality as Q
 from cartwright.llm import repeats as R
 from cartwright.llm import similar as S
@@ -35,6 +35,11 @@ def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every document's words fit the counts of the whole corpus."""
+    return backoff.backoff_scores(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place where a document holds a benchmark item, whole or with small edits."""
     return leaks.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

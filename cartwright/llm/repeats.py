@@ -37,7 +37,7 @@ from cartwright.llm.vectors import Rolling, Slice, mix, slices, sliding
 
 ANCHOR = 20
 BLOCK_BYTES = 8 << 20
-BUCKETS_PER_BLOCK = 2
+BUCKETS_PER_BLOCK = 1
 SLICE = 1 << 19
 HOT_BLOCKS = 256
 LAST = (1 << 63) - 1

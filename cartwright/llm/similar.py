@@ -30,6 +30,7 @@ from cartwright.operators.joins import maybe_broadcast
 WORDS = 5
 TINY = 7
 ALL = 1 << 40
+CELLS = 256
 BUCKET_BYTES = 8 << 20
 
 
@@ -176,6 +177,25 @@ def _flocks(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(c) for c in columns], names=[f.split()[0] for f in _MEMBERS.split(", ")])
 
 
+def _sketches(batches):
+    """Size of each set, and how many of its elements fall into each of ``CELLS`` cells, modulo 256."""
+    for s in slices(batches, "id", "text"):
+        tokens, text = shingles(s)
+        cells = np.bincount(text * CELLS + (tokens % np.uint64(CELLS)).astype(np.int64), minlength=len(s.ids) * CELLS)
+        rows = [r.tobytes() for r in cells.astype(np.uint8).reshape(-1, CELLS)]
+        size = np.bincount(text, minlength=len(s.ids))
+        yield pa.RecordBatch.from_arrays([pa.array(s.ids), pa.array(size), pa.array(rows, pa.binary())], ["id", "n", "cells"])
+
+
+def _possible(batches):
+    """Drop pairs whose cells alone differ by more than similar sets can."""
+    for batch in batches:
+        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, CELLS) for c in ("x", "y"))
+        apart = np.minimum(x - y, y - x).sum(1, dtype=np.int64)
+        near = 9 * apart <= batch.column("m").to_numpy() + batch.column("n").to_numpy()
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(near))
+
+
 def _sets(batches):
     """Each document's shingles as an array."""
     for s in slices(batches, "id", "text"):
@@ -185,13 +205,21 @@ def _sets(batches):
         yield pa.RecordBatch.from_arrays([pa.array(s.ids), lists], ["id", "tokens"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets have 100 * intersection >= 80 * union."""
-    left = sets.select(F.col("id").alias("a"), F.col("tokens").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("tokens").alias("y"))
+def _verified(pairs: DataFrame, rows: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets have 100 * intersection >= 80 * union.
+
+    Most pairs fail on the sketches; whole sets are built only for the rest.
+    """
+    near = (
+        pairs.join(sketches.toDF("a", "m", "x"), "a").join(sketches.toDF("b", "n", "y"), "b")
+        .select("a", "b", "m", "n", "x", "y").mapInArrow(_possible, "a long, b long")
+    )
+    near = written(near, "similar-near")
+    wanted = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = written(rows.join(maybe_broadcast(wanted), "id", "left_semi").mapInArrow(_sets, "id long, tokens array<long>"), "similar-sets")
     both = F.size(F.array_intersect("x", "y"))
     similar = 100 * both >= 80 * (F.size("x") + F.size("y") - both)
-    return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
+    return near.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").where(similar).select("a", "b")
 
 
 def _count_shingles(batches):
@@ -213,7 +241,7 @@ def similarity_links(documents: DataFrame, id_column: str = "doc_id", text: str
     requests = rows.mapInArrow(_requests(buckets), "bucket int, keys binary, orders binary, sizes binary, kinds binary")
     members = written(requests.groupBy("bucket").applyInArrow(_flocks, _MEMBERS).distinct(), "similar-flocks")
     wanted = members.select("id").distinct()
-    sets = written(rows.join(maybe_broadcast(wanted), "id", "left_semi").mapInArrow(_sets, "id long, tokens array<long>"), "similar-sets")
+    sketches = written(rows.join(maybe_broadcast(wanted), "id", "left_semi").mapInArrow(_sketches, "id long, n long, cells binary"), "similar-sketches")
 
     # First step: link each flock to its first probing member, or to its first found one.
     fits = F.greatest("size", "other_size") * 4 <= F.least("size", "other_size") * 5
@@ -222,7 +250,7 @@ def similarity_links(documents: DataFrame, id_column: str = "doc_id", text: str
     ).select("flock", F.coalesce("c", "d").alias("c")).select("flock", F.col("c.id").alias("other"), F.col("c.size").alias("other_size"))
     star = members.join(centre, "flock").where((F.col("id") != F.col("other")) & fits)
     pairs = written(star.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), "similar-stars")
-    links = written(_verified(pairs, sets), "similar-links")
+    links = written(_verified(pairs, rows, sketches), "similar-links")
 
     # Second step: in flocks that are still apart, compare what probes with what it can find.
     labels = written(components(links), "similar-labels")
@@ -233,7 +261,7 @@ def similarity_links(documents: DataFrame, id_column: str = "doc_id", text: str
     found = named.where("found").select("flock", F.col("id").alias("b"), F.col("size").alias("other_size"), "component")
     crossing = probing.join(found, "flock").where((F.col("own") != F.col("component")) & fits & (F.col("size") >= F.col("other_size")))
     more = crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    return links.unionByName(written(_verified(more, sets), "similar-more"))
+    return links.unionByName(written(_verified(more, rows, sketches), "similar-more"))
 
 
 def similar_groups(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
