@@ -197,12 +197,24 @@ def _possible(batches):
 
 
 def _sets(batches):
-    """Each document's shingles as an array."""
+    """Each document's shingles as 64-bit numbers in ascending order."""
     for s in slices(batches, "id", "text"):
         tokens, text = shingles(s)
-        ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(s.ids)))])
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens.view(np.int64)))
-        yield pa.RecordBatch.from_arrays([pa.array(s.ids), lists], ["id", "tokens"])
+        ends = 8 * np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(s.ids)))])
+        column = pa.Array.from_buffers(pa.binary(), len(s.ids), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(tokens)])
+        yield pa.RecordBatch.from_arrays([pa.array(s.ids), column], ["id", "tokens"])
+
+
+def _similar(batches):
+    """The pairs with 100 * intersection >= 80 * union."""
+    for batch in batches:
+        keep = []
+        for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
+            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            both = np.sort(np.concatenate([x, y]))
+            both = int((both[1:] == both[:-1]).sum())
+            keep.append(100 * both >= 80 * (len(x) + len(y) - both))
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _verified(pairs: DataFrame, rows: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -216,10 +228,10 @@ def _verified(pairs: DataFrame, rows: DataFrame, sketches: DataFrame) -> DataFra
     )
     near = written(near, "similar-near")
     wanted = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = written(rows.join(maybe_broadcast(wanted), "id", "left_semi").mapInArrow(_sets, "id long, tokens array<long>"), "similar-sets")
-    both = F.size(F.array_intersect("x", "y"))
-    similar = 100 * both >= 80 * (F.size("x") + F.size("y") - both)
-    return near.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").where(similar).select("a", "b")
+    sets = written(rows.join(maybe_broadcast(wanted), "id", "left_semi").mapInArrow(_sets, "id long, tokens binary"), "similar-sets")
+    return (
+        near.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long")
+    )
 
 
 def _count_shingles(batches):
