@@ -30,7 +30,6 @@ from cartwright.operators.joins import maybe_broadcast
 WORDS = 5
 TINY = 7
 ALL = 1 << 40
-CELLS = 256
 BUCKET_BYTES = 8 << 20
 
 
@@ -178,22 +177,33 @@ def _flocks(table: pa.Table) -> pa.Table:
 
 
 def _sketches(batches):
-    """Size of each set, and how many of its elements fall into each of ``CELLS`` cells, modulo 256."""
+    """Size of each set, and how many of its elements fall into each of some cells, modulo 256.
+
+    There is a cell for every two to four elements, and always a power of two.
+    """
     for s in slices(batches, "id", "text"):
         tokens, text = shingles(s)
-        cells = np.bincount(text * CELLS + (tokens % np.uint64(CELLS)).astype(np.int64), minlength=len(s.ids) * CELLS)
-        rows = [r.tobytes() for r in cells.astype(np.uint8).reshape(-1, CELLS)]
         size = np.bincount(text, minlength=len(s.ids))
-        yield pa.RecordBatch.from_arrays([pa.array(s.ids), pa.array(size), pa.array(rows, pa.binary())], ["id", "n", "cells"])
+        cells = 1 << np.clip(np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64) - 1, 5, 20)
+        ends = np.concatenate([[0], np.cumsum(cells)])
+        places = ends[text] + (tokens & (cells[text] - 1).astype(np.uint64)).astype(np.int64)
+        counts = np.bincount(places, minlength=ends[-1]).astype(np.uint8)
+        column = pa.Array.from_buffers(pa.binary(), len(s.ids), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(counts)])
+        yield pa.RecordBatch.from_arrays([pa.array(s.ids), pa.array(size), column], ["id", "n", "cells"])
 
 
 def _possible(batches):
-    """Drop pairs whose cells alone differ by more than similar sets can."""
+    """Pairs with a lower bound of their difference, without those that differ by more than similar sets can."""
     for batch in batches:
-        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, CELLS) for c in ("x", "y"))
-        apart = np.minimum(x - y, y - x).sum(1, dtype=np.int64)
+        apart = np.zeros(batch.num_rows, np.int64)
+        for k, (x, y) in enumerate(zip(batch.column("x"), batch.column("y"), strict=True)):
+            x, y = np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)
+            if len(x) != len(y):
+                few = min(len(x), len(y))
+                x, y = (v.reshape(-1, few).sum(0, dtype=np.uint8) for v in (x, y))
+            apart[k] = np.minimum(x - y, y - x).sum(dtype=np.int64)
         near = 9 * apart <= batch.column("m").to_numpy() + batch.column("n").to_numpy()
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(near))
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(apart)], ["a", "b", "apart"]).filter(pa.array(near))
 
 
 def _sets(batches):
@@ -217,21 +227,18 @@ def _similar(batches):
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _verified(pairs: DataFrame, rows: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets have 100 * intersection >= 80 * union.
+def _near(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) that may be similar by their sketches, with the least difference ``apart``."""
+    both = pairs.join(sketches.toDF("a", "m", "x"), "a").join(sketches.toDF("b", "n", "y"), "b")
+    return written(both.select("a", "b", "m", "n", "x", "y").mapInArrow(_possible, "a long, b long, apart long"), "similar-near")
 
-    Most pairs fail on the sketches; whole sets are built only for the rest.
-    """
-    near = (
-        pairs.join(sketches.toDF("a", "m", "x"), "a").join(sketches.toDF("b", "n", "y"), "b")
-        .select("a", "b", "m", "n", "x", "y").mapInArrow(_possible, "a long, b long")
-    )
-    near = written(near, "similar-near")
-    wanted = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = written(rows.join(maybe_broadcast(wanted), "id", "left_semi").mapInArrow(_sets, "id long, tokens binary"), "similar-sets")
-    return (
-        near.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long")
-    )
+
+def _verified(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = rows.join(maybe_broadcast(wanted), "id", "left_semi").mapInArrow(_sets, "id long, tokens binary")
+    both = pairs.select("a", "b").join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    return written(both.select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long"), "similar-links")
 
 
 def _count_shingles(batches):
@@ -261,8 +268,11 @@ def similarity_links(documents: DataFrame, id_column: str = "doc_id", text: str
         F.min(F.when(F.col("probes") & F.col("found"), F.struct("id", "size"))).alias("c"), F.min(F.struct("id", "size")).alias("d")
     ).select("flock", F.coalesce("c", "d").alias("c")).select("flock", F.col("c.id").alias("other"), F.col("c.size").alias("other_size"))
     star = members.join(centre, "flock").where((F.col("id") != F.col("other")) & fits)
-    pairs = written(star.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), "similar-stars")
-    links = written(_verified(pairs, rows, sketches), "similar-links")
+    pairs = star.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    # One link holds a document in its group, so only its nearest candidate is verified here.
+    nearest = _near(pairs, sketches).groupBy("b").agg(F.min(F.struct("apart", "a")).alias("best"))
+    tried = written(nearest.select(F.col("best.a").alias("a"), "b"), "similar-tried")
+    links = _verified(tried, rows)
 
     # Second step: in flocks that are still apart, compare what probes with what it can find.
     labels = written(components(links), "similar-labels")
@@ -272,8 +282,8 @@ def similarity_links(documents: DataFrame, id_column: str = "doc_id", text: str
     probing = named.where("probes").select("flock", F.col("id").alias("a"), F.col("size"), F.col("component").alias("own"))
     found = named.where("found").select("flock", F.col("id").alias("b"), F.col("size").alias("other_size"), "component")
     crossing = probing.join(found, "flock").where((F.col("own") != F.col("component")) & fits & (F.col("size") >= F.col("other_size")))
-    more = crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    return links.unionByName(written(_verified(more, rows, sketches), "similar-more"))
+    more = crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    return links.unionByName(_verified(_near(more, sketches), rows))
 
 
 def similar_groups(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
