@@ -31,6 +31,7 @@ WORDS = 5
 TINY = 7
 ALL = 1 << 40
 BUCKET_BYTES = 8 << 20
+BROADCAST_BYTES = 64 << 20
 
 
 def _bands(most: int = 1 << 40) -> np.ndarray:
@@ -69,79 +70,84 @@ def shingles(s: Slice) -> tuple[np.ndarray, np.ndarray]:
     return found[new], text[new]
 
 
-def _segment_keys(tokens: np.ndarray, begin: np.ndarray, size: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Content hash of each segment of each set, in a row, and the number of segments of each set."""
+def _segment_keys(
+    tokens: np.ndarray, common: np.ndarray, begin: np.ndarray, size: np.ndarray, band: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Content hash and cost of each segment of each set, in a row, and the number of segments of each set.
+
+    A segment is as rare as its rarest element, so the least of the counts ``common``
+    is its cost; an empty one costs most.
+    """
     segments = SEGMENTS[band]
     base = np.cumsum(segments) - segments
     owner = np.repeat(np.arange(len(size)), size)
-    mine = tokens[ragged(begin, size)]
+    at = ragged(begin, size)
+    mine = tokens[at]
     # Tokens are ordered by hash, so ranges of hashes keep the segments in order.
     slot = base[owner] + ((mine >> np.uint64(32)) * segments[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(mine))])
     edges = np.searchsorted(slot, np.arange(segments.sum() + 1))
     content = sums[edges[1:]] - sums[edges[:-1]]
     place = np.arange(segments.sum()) - np.repeat(base, segments) + np.repeat(band, segments) * (1 << 32)
-    return mix(content + mix(place)), segments
+    filled = edges[1:] > edges[:-1]
+    cost = np.full(len(content), ALL)
+    if filled.any():
+        cost[filled] = np.minimum.reduceat(common[at], edges[:-1][filled])
+    return mix(content + mix(place)), cost, segments
+
+
+def _cheapest(cost: np.ndarray, segments: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Flags for the ``wanted[i]`` cheapest segments of each set."""
+    owner = np.repeat(np.arange(len(segments)), segments)
+    order = np.lexsort((cost, owner))
+    rank = np.empty(len(cost), np.int64)
+    rank[order] = np.arange(len(cost)) - np.repeat(np.cumsum(segments) - segments, segments)
+    return rank < wanted[owner]
 
 
-def signatures(tokens: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For all sets: keys, text index, how many of the text's keys for one band probe, and whether a key is also indexed."""
+def signatures(tokens: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all sets, their text index, and their kind: 1 probes, 2 can be found, 3 both."""
     size = np.bincount(text, minlength=n)
     begin = np.cumsum(size) - size
-    out = []
+    _, which, count = np.unique(tokens, return_inverse=True, return_counts=True)
+    common = count[which]
     band = np.searchsorted(EDGES, size, side="right") - 1
-    # Own band: the text is indexed, and probes for partners that are not larger.
+    out = []
+    # Its own band finds a set, and the set probes it for partners that are not larger.
     own = np.flatnonzero(size > TINY)
-    # The band below: it only probes for partners there.
-    below = own[size[own] * 4 <= 5 * (EDGES[band[own]] - 1)]
-    for rows, b, bound, indexed in (
-        (own, band[own], 2 * size[own] // 9, True),
-        (below[band[below] > 1], band[below[band[below] > 1]] - 1, None, False),
-    ):
-        if bound is None:
-            bound = (size[rows] + EDGES[b + 1] - 1) // 9
-        keys, segments = _segment_keys(tokens, begin[rows], size[rows], b)
-        out.append((keys, np.repeat(rows, segments), np.repeat(bound + 1, segments), np.full(len(keys), indexed)))
-    # Tiny sets: whole and, as probes, with one element deleted.  All of these keys probe.
+    keys, cost, segments = _segment_keys(tokens, common, begin[own], size[own], band[own])
+    out.append((keys, np.repeat(own, segments), 2 + _cheapest(cost, segments, 2 * size[own] // 9 + 1)))
+    # The set only probes the band below, if partners there can be large enough.
+    low = own[(size[own] * 4 <= 5 * (EDGES[band[own]] - 1)) & (band[own] > 1)]
+    keys, cost, segments = _segment_keys(tokens, common, begin[low], size[low], band[low] - 1)
+    probes = _cheapest(cost, segments, (size[low] + EDGES[band[low]] - 1) // 9 + 1)
+    out.append((keys[probes], np.repeat(low, segments)[probes], np.ones(int(probes.sum()), np.int64)))
+    # Tiny sets: whole and, as probes, with one element deleted.
     tiny = np.flatnonzero((size > 0) & (size <= TINY + 1))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens))])
     whole = sums[begin[tiny] + size[tiny]] - sums[begin[tiny]]
     deleted = np.repeat(whole, size[tiny]) - mix(tokens[ragged(begin[tiny], size[tiny])])
-    out.append((mix(whole), tiny, np.full(len(tiny), ALL), size[tiny] <= TINY))
-    out.append((mix(deleted), np.repeat(tiny, size[tiny]), np.full(len(deleted), ALL), np.zeros(len(deleted), bool)))
+    out.append((mix(whole), tiny, np.where(size[tiny] <= TINY, 3, 1)))
+    out.append((mix(deleted), np.repeat(tiny, size[tiny]), np.ones(len(deleted), np.int64)))
     return tuple(np.concatenate(c) for c in zip(*out, strict=True))
 
 
 def _requests(buckets: int):
-    """Pack index entries and probes by bucket; sizes are negative for entries that do not probe."""
+    """Pack keys by bucket, with the ids and sizes of their documents."""
 
     def packed(found: list[tuple]) -> pa.RecordBatch:
-        key, order, size, probes, indexed, group = (np.concatenate(c) for c in zip(*found, strict=True))
+        key, order, size, kind = (np.concatenate(c) for c in zip(*found, strict=True))
         found.clear()
-        # The keys that fewest texts around have are the cheapest to probe.
-        _, which, count = np.unique(key, return_inverse=True, return_counts=True)
-        rank_order = np.lexsort((count[which], group))
-        first = np.flatnonzero(np.append(True, np.diff(group[rank_order]) != 0)) if len(key) else np.zeros(0, np.int64)
-        rank = np.empty(len(key), np.int64)
-        rank[rank_order] = np.arange(len(key)) - np.repeat(first, np.diff(np.append(first, len(key))))
-        probe = rank < probes
-        used = probe | indexed
-        # 1: probes only, 2: is found only, 3: both.
-        kind = (probe + 2 * indexed).astype(np.uint8)[used]
-        key, order, size = key[used], order[used], size[used].astype(np.int32)
+        size, kind = size.astype(np.int32), kind.astype(np.uint8)
         rows = [(b, *map(pack, (key[i], order[i], size[i], kind[i]))) for b, i in dealt_out((key % np.uint64(buckets)).astype(np.int64))]
         return batch_of(rows, ["bucket", "keys", "orders", "sizes", "kinds"], [pa.int32(), *[pa.binary()] * 4])
 
     def run(batches):
-        found, held, groups = [], 0, 0
+        found, held = [], 0
         for s in slices(batches, "id", "text"):
             tokens, text = shingles(s)
-            key, owner, probes, indexed = signatures(tokens, text, len(s.ids))
-            size = np.bincount(text, minlength=len(s.ids))
-            # A text's keys for its own band and for the band below are ranked apart.
-            part = groups + 2 * owner + (~indexed & (probes < ALL))
-            groups += 2 * len(s.ids)
-            found.append((key, s.ids[owner], size[owner], probes, indexed, part))
+            key, owner, kind = signatures(tokens, text, len(s.ids))
+            found.append((key, s.ids[owner], np.bincount(text, minlength=len(s.ids))[owner], kind))
             held += len(s.data)
             if held >= BUCKET_BYTES:
                 yield packed(found)
@@ -262,6 +268,10 @@ def similarity_links(documents: DataFrame, id_column: str = "doc_id", text: str
     wanted = members.select("id").distinct()
     sketches = written(rows.join(maybe_broadcast(wanted), "id", "left_semi").mapInArrow(_sketches, "id long, n long, cells binary"), "similar-sketches")
 
+    # Sketches of a small corpus go to all tasks, so that candidate pairs need no shuffle.
+    sketch_bytes = sketches.agg(F.sum(F.octet_length("cells"))).first()[0] or 0
+    sketches = F.broadcast(sketches) if sketch_bytes <= BROADCAST_BYTES else sketches
+
     # First step: link each flock to its first probing member, or to its first found one.
     fits = F.greatest("size", "other_size") * 4 <= F.least("size", "other_size") * 5
     centre = members.groupBy("flock").agg(
