@@ -31,7 +31,7 @@ WORDS = 5
 TINY = 7
 ALL = 1 << 40
 BUCKET_BYTES = 8 << 20
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 32 << 20
 
 
 def _bands(most: int = 1 << 40) -> np.ndarray:
@@ -183,7 +183,7 @@ def _flocks(table: pa.Table) -> pa.Table:
 
 
 def _sketches(batches):
-    """Size of each set, and how many of its elements fall into each of some cells, modulo 256.
+    """Size and hash of each set, and how many of its elements fall into each of some cells, modulo 256.
 
     There is a cell for every two to four elements, and always a power of two.
     """
@@ -195,7 +195,10 @@ def _sketches(batches):
         places = ends[text] + (tokens & (cells[text] - 1).astype(np.uint64)).astype(np.int64)
         counts = np.bincount(places, minlength=ends[-1]).astype(np.uint8)
         column = pa.Array.from_buffers(pa.binary(), len(s.ids), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(counts)])
-        yield pa.RecordBatch.from_arrays([pa.array(s.ids), pa.array(size), column], ["id", "n", "cells"])
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens))])
+        last = np.cumsum(size)
+        content = mix(sums[last] - sums[last - size]).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(s.ids), pa.array(size), column, pa.array(content)], ["id", "n", "cells", "content"])
 
 
 def _possible(batches):
@@ -266,10 +269,12 @@ def similarity_links(documents: DataFrame, id_column: str = "doc_id", text: str
     requests = rows.mapInArrow(_requests(buckets), "bucket int, keys binary, orders binary, sizes binary, kinds binary")
     members = written(requests.groupBy("bucket").applyInArrow(_flocks, _MEMBERS).distinct(), "similar-flocks")
     wanted = members.select("id").distinct()
-    sketches = written(rows.join(maybe_broadcast(wanted), "id", "left_semi").mapInArrow(_sketches, "id long, n long, cells binary"), "similar-sketches")
+    sketches = written(rows.join(maybe_broadcast(wanted), "id", "left_semi").mapInArrow(_sketches, "id long, n long, cells binary, content long"), "similar-sketches")
 
     # Sketches of a small corpus go to all tasks, so that candidate pairs need no shuffle.
     sketch_bytes = sketches.agg(F.sum(F.octet_length("cells"))).first()[0] or 0
+    contents = sketches.select("id", "content")
+    sketches = sketches.drop("content")
     sketches = F.broadcast(sketches) if sketch_bytes <= BROADCAST_BYTES else sketches
 
     # First step: link each flock to its first probing member, or to its first found one.
@@ -288,7 +293,10 @@ def similarity_links(documents: DataFrame, id_column: str = "doc_id", text: str
     labels = written(components(links), "similar-labels")
     named = members.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = named.groupBy("flock").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("flock")
-    named = written(named.join(apart, "flock", "left_semi"), "similar-apart")
+    # Documents with equal sets are similar to the same others, so one of them stands for all.
+    alike = named.join(apart, "flock", "left_semi").join(contents, "id").groupBy("flock", "component", "content", "size")
+    one = alike.agg(F.min("id").alias("id"), F.max("probes").alias("probes"), F.max("found").alias("found"))
+    named = written(one, "similar-apart")
     probing = named.where("probes").select("flock", F.col("id").alias("a"), F.col("size"), F.col("component").alias("own"))
     found = named.where("found").select("flock", F.col("id").alias("b"), F.col("size").alias("other_size"), "component")
     crossing = probing.join(found, "flock").where((F.col("own") != F.col("component")) & fits & (F.col("size") >= F.col("other_size")))
