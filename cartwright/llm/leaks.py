@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartwright.llm.tables import written
-from cartwright.llm.vectors import Slice, lower_ascii, slices
+from cartwright.llm.vectors import Slice, batch_slices, lower_ascii
 from cartwright.operators.joins import maybe_broadcast
 
 Q = 8
@@ -71,10 +71,11 @@ class Items:
 def align(item: np.ndarray, region: np.ndarray, most: int) -> tuple[int, int]:
     """Least edits that turn ``item`` into a stretch of ``region``, and that stretch's end.
 
-    The stretch may start anywhere in the first ``2 * most + 1`` places or so: cell
-    (i, j) stands for i bytes of the item and i + j bytes of the region.
+    The stretch may start anywhere.  Cell (i, j) stands for i bytes of the item and
+    ``i + j - most`` bytes of the region, so ``most`` edits stay inside the band.
+    Beyond ``most`` edits the result is ``most + 1``.
     """
-    width = len(region) - len(item) + most + 1
+    width = len(region) - len(item) + 2 * most + 1
     if width <= 0:
         return most + 1, 0
     steps = np.arange(width)
@@ -86,7 +87,7 @@ def align(item: np.ndarray, region: np.ndarray, most: int) -> tuple[int, int]:
         row = np.minimum.accumulate(new - steps) + steps
         if row.min() > most:
             return most + 1, 0
-    # Cells beyond the region's end only exist by insertions, so they never win.
+    # Cells beyond the region's end stand for bytes of the item that have no partner.
     best = int(np.argmin(row))
     return int(row[best]), min(len(region), len(item) + best - most)
 
@@ -140,7 +141,7 @@ def find(s: Slice, items: Items) -> list[tuple[int, int, int, int, int]]:
         if out and out[-1][:2] == (t, i) and start < out[-1][3] + low_end - len(wanted) // 2:
             continue  # the neighbouring band holds the same place
         left, right = max(low_end, start - most), min(high_end, start + 2 * (most + 1) + len(wanted) + most)
-        edits, end = align(wanted, data[left:right], max(most, right - left - len(wanted)))
+        edits, end = align(wanted, data[left:right], most)
         if edits > most:
             continue
         back = data[left : left + end][::-1]
@@ -171,10 +172,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
         def run(batches):
             items = Items(ids, texts)
-            for s in slices(batches, "doc", "text"):
+            for batch, s in ((b, s) for b in batches for s in batch_slices(b, "text")):
                 if hits := find(s, items):
                     t, i, *rest = zip(*hits, strict=True)
-                    columns = [pa.array(s.ids[list(t)].tolist()), pa.array([ids[k] for k in i]), *(pa.array(c, pa.int64()) for c in rest)]
+                    columns = [batch.column("doc").take(pa.array(s.ids[list(t)])), pa.array([ids[k] for k in i]), *(pa.array(c, pa.int64()) for c in rest)]
                     yield pa.RecordBatch.from_arrays([c.cast(f) for c, f in zip(columns, types, strict=True)], schema.names)
 
         return documents.select(F.col(id_column).alias("doc"), F.col(text).alias("text")).mapInArrow(run, schema)

@@ -15,9 +15,11 @@ def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def dealt_out(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each value of ``bucket`` with the indices of its rows."""
+    if not len(bucket):
+        return
     order = np.argsort(bucket, kind="stable")
     ordered = bucket[order]
-    edges = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(bucket) else []
+    edges = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
     for low, high in zip(edges, [*edges[1:], len(bucket)], strict=True):
         yield int(ordered[low]), order[low:high]
 

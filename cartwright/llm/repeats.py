@@ -71,8 +71,9 @@ def stretches(s: Slice, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     size = min(ANCHOR, width)
     anchors = sliding(mix(Rolling(s.data).every(size)), width - size + 1)[:n] & ~np.uint64(1)
     inside = np.ones(len(s.data) + width, bool)
+    ends = s.offsets[1:]
     for back in range(1, width):
-        inside[np.maximum(s.offsets[1:] - back, 0)] = False
+        inside[ends[ends >= back] - back] = False
     inside = inside[:n]
     new = np.ones(n, bool)
     new[1:] = (anchors[1:] != anchors[:-1]) | (inside[1:] != inside[:-1])

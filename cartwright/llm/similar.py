@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cartwright.llm.packed import batch_of, dealt_out, pack, ragged, unpack
 from cartwright.llm.tables import written
-from cartwright.llm.vectors import Rolling, Slice, grams, lower_ascii, mix, slices, words
+from cartwright.llm.vectors import Rolling, Slice, batch_slices, grams, lower_ascii, mix, slices, words
 from cartwright.operators.graph import components
 from cartwright.operators.joins import maybe_broadcast
 
@@ -251,9 +251,10 @@ def _verified(pairs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _count_shingles(batches):
-    for s in slices(batches, "id", "text"):
-        _, text = shingles(s)
-        yield pa.RecordBatch.from_arrays([pa.array(s.ids), pa.array(np.bincount(text, minlength=len(s.ids)))], ["id", "n_shingles"])
+    for batch in batches:
+        counts = [np.bincount(shingles(s)[1], minlength=len(s.ids)) for s in batch_slices(batch, "text")]
+        column = pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), column], ["id", "n_shingles"])
 
 
 def similarity_links(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:

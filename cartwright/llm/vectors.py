@@ -64,6 +64,12 @@ def slices(batches: Iterable[pa.RecordBatch], id_name: str, text_name: str, most
             first = last
 
 
+def batch_slices(batch: pa.RecordBatch, text_name: str, most: int = SLICE_BYTES) -> Iterator[Slice]:
+    """The texts of one batch, with row numbers as ids, so that ids of any type and nulls can be taken from the batch."""
+    numbered = pa.RecordBatch.from_arrays([pa.array(np.arange(batch.num_rows)), batch.column(text_name)], ["row", "text"])
+    return slices([numbered], "row", "text", most)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of splitmix64)."""
     v = values.astype(np.uint64, copy=True)
