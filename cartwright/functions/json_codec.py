@@ -44,24 +44,6 @@ _CART_ORDER_DDL = (
 )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the cluster's cores when it has fewer partitions.
-
-    Parsing is CPU-bound; a small dump read as one or two splits would
-    otherwise be decoded by one or two cores.  Inputs that already have a
-    partition per core, as any large scan does, pass through unchanged.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the cluster context keep the plan.
-        return df
-    return df if parts >= cores else df.repartition(cores)
-
-
 def _variant_text_ok(name: str) -> str:
     """SQL test that a VARIANT field is absent, JSON null or a JSON string."""
     return f"({name} IS NULL OR schema_of_variant({name}) IN ('STRING', 'VOID'))"
@@ -149,7 +131,7 @@ def decode_carts(
     """
     keep = keep if keep is not None else ["partition", "offset"]
     extra = [only_known_keys(F.col("value")).alias("_known")] if reject_unknown else []
-    parsed = spread(messages).select(*keep, parse_cart(F.col("value")).alias("_p"), *extra)
+    parsed = messages.select(*keep, parse_cart(F.col("value")).alias("_p"), *extra)
     fields = cart_fields("_p")
     if reject_unknown:
         fields["decodable"] = fields["decodable"] & F.col("_known")
@@ -213,7 +195,7 @@ def shipping_fields(parsed: str = "_p") -> dict[str, Column]:
 def decode_shipping(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode the ``value`` of shipping topic records into typed addresses."""
     keep = keep if keep is not None else ["partition", "offset"]
-    parsed = spread(messages).select(*keep, parse_shipping(F.col("value")).alias("_p"))
+    parsed = messages.select(*keep, parse_shipping(F.col("value")).alias("_p"))
     return _flagged(parsed, keep, shipping_fields("_p"))
 
 
@@ -244,14 +226,14 @@ def _only_decodable(parsed: DataFrame, keep: list[str], fields: dict[str, Column
 def decodable_carts(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Only the records whose value decodes as a cart, with the typed cart."""
     keep = keep if keep is not None else ["partition", "offset"]
-    parsed = spread(messages).select(*keep, parse_cart(F.col("value")).alias("_p"))
+    parsed = messages.select(*keep, parse_cart(F.col("value")).alias("_p"))
     return _only_decodable(parsed, keep, cart_fields("_p"))
 
 
 def decodable_addresses(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Only the records whose value decodes as a shipping address."""
     keep = keep if keep is not None else ["partition", "offset"]
-    parsed = spread(messages).select(*keep, parse_shipping(F.col("value")).alias("_p"))
+    parsed = messages.select(*keep, parse_shipping(F.col("value")).alias("_p"))
     return _only_decodable(parsed, keep, shipping_fields("_p"))
 
 

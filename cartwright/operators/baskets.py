@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.operators.graph import components
 from cartwright.operators.joins import BROADCAST_MAX_ROWS, is_small, maybe_broadcast
 
 # Rounds between lineage cuts in iterative jobs.  Planning time grows with
@@ -50,33 +51,10 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
 def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Label every node with the smallest node id reachable from it.
 
-    Min-label propagation: each round a node takes the smallest label among
-    itself and its neighbours, until no label changes.  ``nodes`` has column
-    ``productId``; the result has productId, component and size.
+    ``nodes`` has column ``productId``; the result has productId, component and size.
     """
-    edges = _undirected(pairs).select("src", "dst").persist()
-    labels = nodes.select(F.col("productId").alias("node"), F.col("productId").alias("label"))
-    # One label per node: ship the labels to the edges, so a hub product with
-    # edges to everything does not turn into one oversized join task.
-    ship = F.broadcast if is_small(nodes) else (lambda df: df)
-    round_no = 0
-    while True:
-        round_no += 1
-        offers = edges.join(ship(labels.withColumnRenamed("node", "src")), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        new = (
-            labels.unionByName(offers)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
-        )
-        new = _cut(new, round_no).persist()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where("label <> old").limit(1).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    edges.unpersist()
+    linked = components(pairs.select("product_a", "product_b")).select(F.col("node").alias("productId"), F.col("component").alias("label"))
+    labels = nodes.join(linked, "productId", "left").select(F.col("productId").alias("node"), F.coalesce("label", "productId").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("productId"), F.col("label").alias("component"), "size"

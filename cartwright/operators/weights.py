@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.operators.joins import is_small, maybe_broadcast
+from cartwright.sources.scratch import checkpoint_root
 
 
 # Dimensions up to this many members get their running sum in one task.
@@ -47,7 +48,9 @@ def cumulative_weights(
             .withColumn("total", F.sum("w").over(Window.partitionBy()))
         )
     parts = max(2, checked.sparkSession.sparkContext.defaultParallelism)
-    ranged = checked.repartitionByRange(parts, *order_cols).withColumn("_range", F.spark_partition_id())
+    checkpoint_root(checked.sparkSession)
+    # The ranges are read twice below.  Written once, they cannot be cut at other bounds the second time.
+    ranged = checked.repartitionByRange(parts, *order_cols).withColumn("_range", F.spark_partition_id()).checkpoint()
     within = Window.partitionBy("_range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local", F.sum("w").over(within))
     sums = local.groupBy("_range").agg(F.sum("w").alias("_sum"))

@@ -112,7 +112,9 @@ def late_carts(records: DataFrame) -> DataFrame:
     offset, timestamp, cardId and issuedTimestamp.
     """
     arrival = floor_day(F.unix_seconds("timestamp"))
-    lag_days = F.floor((F.col("arrival_day") - F.col("issuedTimestamp")) / SECONDS_PER_DAY).cast("bigint")
+    # Both sides become days before the subtraction, which seconds near the ends of 64 bits would overflow.
+    issued_up = F.expr(f"issuedTimestamp div {SECONDS_PER_DAY} + IF(issuedTimestamp % {SECONDS_PER_DAY} > 0, 1, 0)")
+    lag_days = F.expr(f"arrival_day div {SECONDS_PER_DAY}") - issued_up
     r = records.withColumn("arrival_day", arrival).withColumn("lag_days", lag_days)
     kind = (
         F.when(F.col("lag_days") > 6, "late")

@@ -31,7 +31,7 @@ def create_sales_table(spark: SparkSession, name: str, location: str | None = No
     )
 
 
-def append_sales(sales: DataFrame, name: str, writer_id: str, batch_id: int = 0) -> None:
+def append_sales(sales: DataFrame, name: str, writer_id: str, batch_id: int) -> None:
     """Write ``sales`` as batch ``batch_id`` of ``writer_id``.
 
     Writing the same (writer_id, batch_id) again replaces that batch, so a

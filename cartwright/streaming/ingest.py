@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -171,7 +172,10 @@ def from_start_offsets(
             .groupBy("topic", "partition")
             .agg(F.min("start_offset").alias("start_offset"))
         )
-    except Exception:
+    except AnalysisException as e:
+        # Nothing was written yet, or only batches without records.  Any other fault fails the batch.
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         known = spark.createDataFrame([], "topic STRING, partition INT, start_offset BIGINT")
     fresh = (
         batch.where(F.col("timestamp") >= cut)

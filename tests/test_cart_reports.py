@@ -191,3 +191,14 @@ def test_exact_stratum_sizes_with_null_and_hot_strata(spark):
     assert sizes == Counter({"hot": 200, "small": 1, None: 3})
     again = stratified_sample(df.repartition(7), "stratum", "cardId", 0.01, "9", buckets=16)
     assert sorted(got.collect(), key=str) == sorted(again.collect(), key=str)
+
+
+def test_late_carts_at_the_ends_of_64_bits(spark):
+    import datetime as dt
+
+    from cartwright.plans.cart_reports import late_carts
+
+    stamp = dt.datetime(2026, 5, 1, 12)
+    rows = [(0, k, stamp, f"c{k}", t) for k, t in enumerate([-(2**63), 2**63 - 1])]
+    df = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, cardId string, issuedTimestamp long")
+    assert {r.cardId: r.kind for r in late_carts(df).collect()} == {"c0": "late", "c1": "early"}

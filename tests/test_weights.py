@@ -48,3 +48,15 @@ def test_ranged_running_sum_equals_single_task(spark):
     ranged = cumulative_weights(dim, ["ord"], "weight", single_task_members=10)
     got = {r.member: (r.lo, r.hi, r.total) for r in ranged.collect()}
     assert got == one
+
+
+def test_range_sums_agree_with_one_ordered_sum(spark):
+    """Many members with a text column that the ranges do not need."""
+    from pyspark.sql import functions as F
+
+    from cartwright.operators.weights import cumulative_weights
+
+    dim = spark.range(300_000).select("id", (F.col("id") % 7).alias("weight"), F.repeat(F.col("id").cast("string"), 5).alias("note"))
+    one = cumulative_weights(dim, ["id"], "weight").select("id", "lo", "hi", "total")
+    many = cumulative_weights(dim, ["id"], "weight", single_task_members=1000).select("id", "lo", "hi", "total")
+    assert one.exceptAll(many).count() == many.exceptAll(one).count() == 0
