@@ -75,8 +75,8 @@ def _segment_keys(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Content hash and cost of each segment of each set, in a row, and the number of segments of each set.
 
-    A segment is as rare as its rarest element, so the least of the counts ``common``
-    is its cost; an empty one costs most.
+    The cost is the number of sets at hand with the same content and, among equals, the
+    least of the counts ``common`` of its elements; an empty segment costs most.
     """
     segments = SEGMENTS[band]
     base = np.cumsum(segments) - segments
@@ -90,10 +90,12 @@ def _segment_keys(
     content = sums[edges[1:]] - sums[edges[:-1]]
     place = np.arange(segments.sum()) - np.repeat(base, segments) + np.repeat(band, segments) * (1 << 32)
     filled = edges[1:] > edges[:-1]
+    keys = mix(content + mix(place))
     cost = np.full(len(content), ALL)
     if filled.any():
-        cost[filled] = np.minimum.reduceat(common[at], edges[:-1][filled])
-    return mix(content + mix(place)), cost, segments
+        _, which, alike = np.unique(keys[filled], return_inverse=True, return_counts=True)
+        cost[filled] = (alike[which] << 20) + np.minimum(np.minimum.reduceat(common[at], edges[:-1][filled]), (1 << 20) - 1)
+    return keys, cost, segments
 
 
 def _cheapest(cost: np.ndarray, segments: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -182,6 +184,13 @@ def _flocks(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(c) for c in columns], names=[f.split()[0] for f in _MEMBERS.split(", ")])
 
 
+def _contents(tokens: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A hash of each set."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens))])
+    last = np.cumsum(size)
+    return mix(sums[last] - sums[last - size]).view(np.int64)
+
+
 def _sketches(batches):
     """Size and hash of each set, and how many of its elements fall into each of some cells, modulo 256.
 
@@ -195,14 +204,11 @@ def _sketches(batches):
         places = ends[text] + (tokens & (cells[text] - 1).astype(np.uint64)).astype(np.int64)
         counts = np.bincount(places, minlength=ends[-1]).astype(np.uint8)
         column = pa.Array.from_buffers(pa.binary(), len(s.ids), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(counts)])
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens))])
-        last = np.cumsum(size)
-        content = mix(sums[last] - sums[last - size]).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(s.ids), pa.array(size), column, pa.array(content)], ["id", "n", "cells", "content"])
+        yield pa.RecordBatch.from_arrays([pa.array(s.ids), pa.array(size), column, pa.array(_contents(tokens, size))], ["id", "n", "cells", "content"])
 
 
 def _possible(batches):
-    """Pairs with a lower bound of their difference, without those that differ by more than similar sets can."""
+    """Pairs with a lower bound ``apart`` of their difference, where nine times that is at most ``most``."""
     for batch in batches:
         apart = np.zeros(batch.num_rows, np.int64)
         for k, (x, y) in enumerate(zip(batch.column("x"), batch.column("y"), strict=True)):
@@ -211,10 +217,46 @@ def _possible(batches):
                 few = min(len(x), len(y))
                 x, y = (v.reshape(-1, few).sum(0, dtype=np.uint8) for v in (x, y))
             apart[k] = np.minimum(x - y, y - x).sum(dtype=np.int64)
-        near = 9 * apart <= batch.column("m").to_numpy() + batch.column("n").to_numpy()
+        near = 9 * apart <= batch.column("most").to_numpy()
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(apart)], ["a", "b", "apart"]).filter(pa.array(near))
 
 
+def _elements(buckets: int):
+    """Pack the elements of all sets by bucket, half of each hash, with the hashes of their sets."""
+
+    def packed(found: list[tuple]) -> pa.RecordBatch:
+        token, content = (np.concatenate(c) for c in zip(*found, strict=True))
+        found.clear()
+        half = (token >> np.uint64(32)).astype(np.uint32)
+        rows = [(b, pack(half[i]), pack(content[i])) for b, i in dealt_out((token % np.uint64(buckets)).astype(np.int64))]
+        return batch_of(rows, ["bucket", "tokens", "contents"], [pa.int32(), pa.binary(), pa.binary()])
+
+    def run(batches):
+        found, held = [], 0
+        for s in slices(batches, "id", "text"):
+            tokens, text = shingles(s)
+            found.append((tokens, _contents(tokens, np.bincount(text, minlength=len(s.ids)))[text]))
+            held += len(s.data)
+            if held >= BUCKET_BYTES:
+                yield packed(found)
+                held = 0
+        if found:
+            yield packed(found)
+
+    return run
+
+
+def _alone(table: pa.Table) -> pa.Table:
+    """How many elements of a bucket each set has that no other set has."""
+    token, content = unpack(table["tokens"], np.uint32), unpack(table["contents"], np.int64)
+    at = np.lexsort((content, token))
+    token, content = token[at], content[at]
+    first = np.flatnonzero(np.append(True, token[1:] != token[:-1])) if len(token) else np.zeros(0, np.int64)
+    last = np.append(first[1:], len(token)) - 1 if len(token) else first
+    name, count = np.unique(content[first[content[first] == content[last]]], return_counts=True)
+    return pa.table({"content": name, "alone": count.astype(np.int64)})
+
+
 def _sets(batches):
     """Each document's shingles as 64-bit numbers in ascending order."""
     for s in slices(batches, "id", "text"):
@@ -236,10 +278,58 @@ def _similar(batches):
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _near(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The pairs (a, b) that may be similar by their sketches, with the least difference ``apart``."""
+def _near(pairs: DataFrame, sketches: DataFrame, most: str = "m + n") -> DataFrame:
+    """The pairs (a, b) whose sketches differ by at most a ninth of ``most``, with that difference ``apart``.
+
+    By default, these are the pairs that may be similar; m and n are the sizes of their sets.
+    """
     both = pairs.join(sketches.toDF("a", "m", "x"), "a").join(sketches.toDF("b", "n", "y"), "b")
-    return written(both.select("a", "b", "m", "n", "x", "y").mapInArrow(_possible, "a long, b long, apart long"), "similar-near")
+    some = both.select("a", "b", F.expr(most).cast("long").alias("most"), "x", "y")
+    return written(some.mapInArrow(_possible, "a long, b long, apart long"), "similar-near")
+
+
+def _crossing(named: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that share a flock and can be similar.
+
+    The difference of sketches is a metric.  Members of a component with sketches of one
+    width form a cluster around its smallest id, and each has a reach: its distance from
+    that centre and a ninth of its size.  Two members are similar only if their reaches
+    add up to the distance of the centres, so far clusters need no pairs of members.
+    All distances here are multiplied by nine.
+
+    ``most`` is four times the size of the largest set that can be similar to a member,
+    given how many of its elements other sets have at all.
+    """
+    centres = named.groupBy("component", "width").agg(F.min("id").alias("centre"))
+    placed = named.join(maybe_broadcast(centres), ["component", "width"])
+    outer = placed.where("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+    radius = _near(outer, sketches, str(ALL)).select(F.col("a").alias("id"), "apart")
+    reach = F.col("size") + 9 * F.coalesce("apart", F.lit(0))
+    placed = written(placed.join(maybe_broadcast(radius), "id", "left").withColumn("reach", reach).drop("apart"), "similar-placed")
+
+    one = placed.groupBy("flock", "component", "centre").agg(
+        F.max("reach").alias("reach"), F.max("most").alias("most"), F.min("size").alias("low"), F.max("size").alias("high"), F.max("probes").alias("probes"), F.max("found").alias("found")
+    )
+    other = one.select("flock", *(F.col(c).alias(f"other_{c}") for c in one.columns if c != "flock"))
+    fits = (F.col("low") * 4 <= F.col("other_high") * 5) & (F.col("other_low") <= F.col("high"))
+    fits = fits & (F.col("other_low") * 4 <= F.col("most")) & (F.col("low") * 4 <= F.col("other_most"))
+    meets = F.col("probes") & F.col("other_found") & (F.col("component") != F.col("other_component"))
+    clusters = one.join(other, "flock").where(meets & fits).select("flock", "centre", "other_centre", "reach", "other_reach")
+    clusters = written(clusters, "similar-clusters")
+    a, b = F.least("centre", "other_centre").alias("a"), F.greatest("centre", "other_centre").alias("b")
+    pairs = clusters.groupBy(a, b).agg(F.max(F.col("reach") + F.col("other_reach")).alias("most"))
+    close = _near(pairs, sketches, "most")
+    close = clusters.select("flock", "centre", "other_centre", "other_reach", a, b).join(maybe_broadcast(close), ["a", "b"]).drop("a", "b")
+
+    probing = placed.where("probes").select("flock", "centre", F.col("id").alias("a"), "size", "reach", "most")
+    found = placed.where("found").select(
+        "flock", F.col("centre").alias("other_centre"), F.col("id").alias("b"), F.col("size").alias("other_size"), F.col("reach").alias("b_reach"), F.col("most").alias("other_most")
+    )
+    reaching = probing.join(close, ["flock", "centre"]).where(9 * F.col("apart") <= F.col("reach") + F.col("other_reach"))
+    fits = (F.col("size") * 4 <= F.col("other_size") * 5) & (F.col("size") >= F.col("other_size"))
+    fits = fits & (F.col("other_size") * 4 <= F.col("most")) & (F.col("size") * 4 <= F.col("other_most"))
+    both = reaching.join(found, ["flock", "other_centre"]).where(fits & (9 * F.col("apart") <= F.col("reach") + F.col("b_reach")))
+    return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -274,7 +364,9 @@ def similarity_links(documents: DataFrame, id_column: str = "doc_id", text: str
 
     # Sketches of a small corpus go to all tasks, so that candidate pairs need no shuffle.
     sketch_bytes = sketches.agg(F.sum(F.octet_length("cells"))).first()[0] or 0
-    contents = sketches.select("id", "content")
+    contents = sketches.select("id", F.col("n").alias("size"), "content", F.octet_length("cells").alias("width"))
+    copies = contents.groupBy("content").agg(F.min("id").alias("same"), F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("copies")
+    contents = written(contents.join(maybe_broadcast(copies), "content", "left").withColumn("same", F.coalesce("same", "id")), "similar-contents")
     sketches = sketches.drop("content")
     sketches = F.broadcast(sketches) if sketch_bytes <= BROADCAST_BYTES else sketches
 
@@ -288,20 +380,22 @@ def similarity_links(documents: DataFrame, id_column: str = "doc_id", text: str
     # One link holds a document in its group, so only its nearest candidate is verified here.
     nearest = _near(pairs, sketches).groupBy("b").agg(F.min(F.struct("apart", "a")).alias("best"))
     tried = written(nearest.select(F.col("best.a").alias("a"), "b"), "similar-tried")
-    links = _verified(tried, rows)
+    links = _verified(tried, rows).unionByName(contents.where("id <> same").select(F.col("same").alias("a"), F.col("id").alias("b")))
 
     # Second step: in flocks that are still apart, compare what probes with what it can find.
     labels = written(components(links), "similar-labels")
     named = members.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = named.groupBy("flock").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("flock")
     # Documents with equal sets are similar to the same others, so one of them stands for all.
-    alike = named.join(apart, "flock", "left_semi").join(contents, "id").groupBy("flock", "component", "content", "size")
-    one = alike.agg(F.min("id").alias("id"), F.max("probes").alias("probes"), F.max("found").alias("found"))
-    named = written(one, "similar-apart")
-    probing = named.where("probes").select("flock", F.col("id").alias("a"), F.col("size"), F.col("component").alias("own"))
-    found = named.where("found").select("flock", F.col("id").alias("b"), F.col("size").alias("other_size"), "component")
-    crossing = probing.join(found, "flock").where((F.col("own") != F.col("component")) & fits & (F.col("size") >= F.col("other_size")))
-    more = crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    alike = named.join(apart, "flock", "left_semi").join(contents, ["id", "size"]).groupBy("flock", "component", "same", "content", "width", "size")
+    named = written(alike.agg(F.max("probes").alias("probes"), F.max("found").alias("found")).withColumnRenamed("same", "id"), "similar-apart")
+    texts = rows.join(maybe_broadcast(named.select("id").distinct()), "id", "left_semi")
+    elements = texts.mapInArrow(_elements(buckets), "bucket int, tokens binary, contents binary")
+    alone = elements.groupBy("bucket").applyInArrow(_alone, "content long, alone long").groupBy("content").agg(F.sum("alone").alias("alone"))
+    # Similar sets have at least four ninths of the sum of their sizes in common, and no partner is below 4 / 5 of a set's size.
+    most = 9 * (F.col("size") - F.coalesce("alone", F.lit(0))) - 4 * F.col("size")
+    named = named.join(maybe_broadcast(written(alone, "similar-alone")), "content", "left").withColumn("most", most).where("5 * most >= 16 * size").drop("content", "alone")
+    more = _crossing(written(named, "similar-named"), sketches).join(tried, ["a", "b"], "left_anti")
     return links.unionByName(_verified(_near(more, sketches), rows))
 
 
