@@ -10,9 +10,9 @@ partition overwrite, so a batch replayed after a crash replaces its own rows
 instead of adding them again.  ``writer_id`` is stored beside the checkpoint,
 so a new checkpoint on an existing table never collides with older batches.
 
-Exact copies of a record (same topic, partition, offset) count once; they
-are removed within an arrival-time watermark, so state stays bounded and no
-record is dropped for arriving late in broker time.
+Exact copies of a record (same topic, partition, offset) count once, however
+much later a copy comes, and no record is dropped for arriving late.  The keys
+seen so far are kept in state, which lies on disk (see :func:`start_stream`).
 """
 
 from __future__ import annotations
@@ -22,17 +22,31 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartwright.functions.json_codec import decode_carts
 from cartwright.operators.carts import RECORD_KEY, line_total
 from cartwright.sources.batch_log import write_batch
 from cartwright.sources.sales_table import append_sales, create_sales_table
 
-# How far broker time may run backwards, or a copy trail its original,
-# before state about a record is released.
-DEFAULT_DEDUP_DELAY = "1 day"
 DEFAULT_TRIGGER = "15 seconds"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start_stream(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start ``writer`` with its state on local disk, unless the session names a state store.
+
+    Spark's default store holds all state in executor memory, which record keys
+    kept for good would outgrow.
+    """
+    if spark.conf.get(STATE_PROVIDER, None):
+        return writer.start()
+    spark.conf.set(STATE_PROVIDER, STATE_ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(STATE_PROVIDER)
 
 
 def writer_id_for(spark: SparkSession, checkpoint: str) -> str:
@@ -49,27 +63,21 @@ def writer_id_for(spark: SparkSession, checkpoint: str) -> str:
     return wid
 
 
-def distinct_in_stream(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Drop exact copies of a record (same topic, partition, offset).
-
-    The watermark is on broker time, which event-time windows, sessions and
-    joins downstream share; copies share their broker timestamp.
-    """
-    return messages.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
-
-
-def distinct_on_arrival(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Drop exact copies of a record that arrive within ``delay`` of each other.
+def distinct_in_stream(messages: DataFrame, delay: str | None = None, key: list[str] = RECORD_KEY) -> DataFrame:
+    """Pass one record per ``key`` (by default topic, partition and offset).
 
-    The watermark is on arrival (the micro-batch time), which only moves
-    forward, so no record is ever dropped as late, however far a topic
-    partition lags in broker time.  State per record is released ``delay``
-    after it arrived.  A replayed batch keeps its original batch time.
+    Keys are kept for good, so a copy is dropped however much later it comes.
+    With ``delay``, a key is released that long after its record arrived and a
+    later copy passes again; this bounds the state of feeds whose copies are
+    known to follow soon.  Arrival (the micro-batch time) only moves forward,
+    so no record is dropped as late either way.
     """
+    if delay is None:
+        return messages.dropDuplicates(key)
     return (
         messages.withColumn("_arrival", F.current_timestamp())
         .withWatermark("_arrival", delay)
-        .dropDuplicatesWithinWatermark(RECORD_KEY)
+        .dropDuplicatesWithinWatermark(key)
         .drop("_arrival")
     )
 
@@ -99,7 +107,7 @@ def start_sales_ingest(
     quarantine: str,
     trigger: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
+    dedup_delay: str | None = None,
     start_time: str | None = None,
 ) -> StreamingQuery:
     """Start the ingest of a cart message stream into the sales table ``table``.
@@ -139,13 +147,13 @@ def start_sales_ingest(
             batch.unpersist()
 
     w = (
-        distinct_on_arrival(messages, dedup_delay)
+        distinct_in_stream(messages, dedup_delay)
         .writeStream.foreachBatch(land)
         .option("checkpointLocation", checkpoint)
         .queryName(f"sales_ingest_{table}")
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
-    return w.start()
+    return start_stream(spark, w)
 
 
 def from_start_offsets(
