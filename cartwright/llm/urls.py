@@ -5,7 +5,8 @@ URLs, say how likely each character is after the two before it; where such a
 context is rare they lean on one character, then on none.  A URL is rejected when
 its mean log-likelihood under the rejected model exceeds that under the accepted
 one by more than a threshold, which is calibrated on URLs that the models have not
-seen.
+seen.  The models read the whole URL, with its query and fragment; rules read only
+host and path.
 
 All steps are built-in column functions.  Characters fall into 32 classes, so a
 model has at most 32 ** 3 entries, whatever the number of URLs.
@@ -60,9 +61,9 @@ def matching_rule(host: Column, path: Column, rules: list[HostRule]) -> Column:
     return found
 
 
-def _codes(address: Column) -> Column:
-    """A code of three character classes for each character of an address, in order."""
-    folded = F.regexp_replace(F.regexp_replace(F.lower(address), "[0-9]", "0"), r"[^a-z0./-]", "_")
+def _codes(url: Column) -> Column:
+    """A code of three character classes for each character of a URL, in order."""
+    folded = F.regexp_replace(F.regexp_replace(F.lower(url), "[0-9]", "0"), r"[^a-z0./-]", "_")
     classes = F.transform(F.filter(F.split(folded, ""), lambda c: c != ""), _class)
     n = F.size(classes)
     pairs = F.zip_with(
@@ -100,28 +101,28 @@ class UrlModel:
     ratios: tuple[float, ...]
     threshold: float
 
-    def score(self, address: Column) -> Column:
-        """Mean log-likelihood ratio per character; 0 for an empty address."""
+    def score(self, url: Column) -> Column:
+        """Mean log-likelihood ratio per character; 0 for an empty URL."""
         table = F.split(F.lit(",".join(f"{x:.5g}" for x in self.ratios)), ",").cast("array<float>")
-        codes = _codes(address)
+        codes = _codes(url)
         total = F.aggregate(codes, F.lit(0.0), lambda s, code: s + F.get(table, code))
         return total / F.greatest(F.size(codes), F.lit(1))
 
 
 def fit_urls(labelled: DataFrame) -> UrlModel:
-    """Learn from all rows (address, accepted); a fifth of the addresses, drawn by hash, only calibrates.
+    """Learn from all rows (url, accepted); a fifth of the URLs, drawn by hash, only calibrates.
 
     The threshold is the one with the least sum of both classes' error rates.
     Rows with a null are left out.  If a class is missing, nothing is rejected.
     """
-    rows = labelled.where("address IS NOT NULL AND accepted IS NOT NULL")
-    held = F.pmod(F.xxhash64("address"), F.lit(CALIBRATION_SHARE)) == 0
+    rows = labelled.where("url IS NOT NULL AND accepted IS NOT NULL")
+    held = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_SHARE)) == 0
     counts = (
-        rows.where(~held).select("accepted", F.explode(_codes(F.col("address"))).alias("code"))
+        rows.where(~held).select("accepted", F.explode(_codes(F.col("url"))).alias("code"))
         .groupBy("code").agg(F.count_if(F.col("accepted")).alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
     )
     ratios = tuple(r["ratio"] for r in sorted(_ratios(counts).collect(), key=lambda r: r["code"]))
-    score = UrlModel(ratios, 0.0).score(F.col("address"))
+    score = UrlModel(ratios, 0.0).score(F.col("url"))
     bins = (
         rows.where(held).groupBy(F.round(F.greatest(F.least(score, F.lit(2.0)), F.lit(-2.0)) * (BINS / 4)).alias("bin"))
         .agg(F.count_if(F.col("accepted")).alias("good"), F.count_if(~F.col("accepted")).alias("bad")).collect()
@@ -138,12 +139,14 @@ def judge_urls(pages: DataFrame, rules: list[HostRule], id_column: str = "page_i
     """Host, path, fitting rule, verdict and model score of every URL.
 
     The URLs that a rule decides teach the models, which then decide the rest.
-    A null URL, or one without ``://``, has an empty host and path and scores 0.
+    A URL without ``://`` has an empty host and path, so only the models judge it.
+    A null URL has too, and scores 0.
     """
-    parts = pages.select(F.col(id_column), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
-    judged = parts.withColumn("hit", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("address", F.concat("host", "path"))
-    model = fit_urls(judged.where("hit IS NOT NULL").select("address", (F.col("hit.verdict") == "allow").alias("accepted")))
-    scored = judged.withColumn("score", model.score(F.col("address")))
+    text = F.coalesce(F.col(url), F.lit("")).alias("url")
+    parts = pages.select(F.col(id_column), text, host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
+    judged = parts.withColumn("hit", matching_rule(F.col("host"), F.col("path"), rules))
+    model = fit_urls(judged.where("hit IS NOT NULL").select("url", (F.col("hit.verdict") == "allow").alias("accepted")))
+    scored = judged.withColumn("score", model.score(F.col("url")))
     by_model = F.when(F.col("score") > model.threshold, "block").otherwise("allow")
     return scored.select(
         id_column, "host", "path", F.col("hit.rule").alias("rule"), F.coalesce(F.col("hit.verdict"), by_model).alias("verdict"), "score"

@@ -42,6 +42,15 @@ def test_rules_and_url_models(spark):
     assert [(got[k].host, got[k].path, got[k].rule) for k in (202, 203, 204)] == [("", "", None), ("x.com", "", None), ("", "", None)]
 
 
+def test_url_models_read_queries_and_fragments(spark):
+    rules = [urls.HostRule("allow", "good.com", "/"), urls.HostRule("block", "bad.com", "/")]
+    pages = [(k, f"http://good.com/index.php?cat=garden{k}") for k in range(80)] + [(100 + k, f"http://bad.com/index.php?cat=casino{k}") for k in range(80)]
+    pages += [(200, "http://x.org/index.php?cat=casino"), (201, "http://x.org/index.php?cat=garden"), (202, "http://x.org/#casino-casino"), (203, "http://x.org/#garden-garden")]
+    pages += [(204, "index.php?cat=casino"), (205, "index.php?cat=garden")]
+    got = {r.page_id: r.score for r in urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), rules).collect()}
+    assert all(got[k] > 0 > got[k + 1] for k in (200, 202, 204))
+
+
 def test_chats_read_back(spark):
     # Made-up turns that hold the template's own marks.
     turns = [
