@@ -60,6 +60,18 @@ def test_forecast_shape(spark, sf001):
     assert all(r.n == 14 for r in days)
 
 
+def test_forecast_covers_every_category_whatever_the_dates(spark):
+    # Made-up sales: one category ended long ago, one has a single mistyped year.
+    day = 86400
+    rows = [("p", "now", 10.0, d * day) for d in range(20000, 20200)] + [("p", "ended", 5.0, d * day) for d in range(20000, 20050)]
+    rows += [("p", "typo", 1.0, 60000 * day)]
+    sales = spark.createDataFrame(rows, "productId string, productCategory string, totalAmount double, issueTimeStamp bigint")
+    got = models.forecast_daily_revenue(sales).collect()
+    assert Counter(r.productCategory for r in got) == {"now": 14, "ended": 14, "typo": 14}
+    assert {r.issueTimeStamp // day for r in got} == set(range(20200, 20214))
+    assert all(abs(r.forecast_revenue - 10) < 1e-6 for r in got if r.productCategory == "now")
+
+
 def test_held_out_evaluations(spark, sf001):
     import math
 
