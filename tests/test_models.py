@@ -33,6 +33,14 @@ def test_recommendations_are_new_products(spark, sf001):
         assert all(a[1] >= b[1] for a, b in zip(rs, rs[1:]))
 
 
+def test_heavy_buyers_get_all_their_recommendations(spark):
+    # Made-up purchases: one user has bought 50 of 60 products.
+    rows = [("heavy", f"p{i}", 1) for i in range(50)] + [(f"u{i}", f"p{i}", 1) for i in range(60)]
+    recs = models.recommend_products(spark.createDataFrame(rows, "userId string, productId string, amount int")).collect()
+    assert {r.productId for r in recs if r.userId == "heavy"} == {f"p{i}" for i in range(50, 60)}
+    assert set(Counter(r.userId for r in recs).values()) == {10}
+
+
 def test_segments_cover_every_user(spark, sf001):
     seg = models.user_segments(spark, sf001)
     rows = seg.collect()
