@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.llm import captures as A
-from cartwright.llm import backoff, leaks, pieces
+from cartwright.llm import audit, backoff, centroids, credentials, leaks, pieces
 from cartwright.llm import quality as Q
 from cartwright.llm import repeats as R
 from cartwright.llm import similar as S
@@ -123,3 +123,29 @@ URL_RULES = [
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL: by host rule, or else by the character models."""
     return U.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove per language, in every order that they can run in.
+
+    A document is lost as good or toxic if any of its labels says so.
+    """
+    says = lambda c: F.max(F.coalesce(F.col(c) == 1, F.lit(False))).alias(c)
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(says("quality"), says("toxic"))
+    documents = read_table(spark, data_dir, "documents").withColumn("part", F.coalesce("lang", F.lit("")))
+    judged = audit.text_failures(documents, keep=["part"]).join(labels, "doc_id", "left")
+    return audit.audit_orders(judged, "part", ["short", "repetitive", "shouting", "symbols", "copy"], "quality", "toxic")
+
+
+def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold credentials: by known patterns, and strings that pass for random."""
+    documents = read_table(spark, data_dir, "documents")
+    found = credentials.find_credentials(documents, credentials.fit_limits(documents), keep=["doc_id"])
+    return found.select(
+        "doc_id", "found.n_assign", "found.n_access", "found.n_hex", F.sha2("found.known", 256).alias("base_sha256"), "found.spans", "found.n_random"
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen clusters of the table ``embeddings`` after three rounds of k-means."""
+    return centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))

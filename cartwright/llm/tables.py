@@ -52,7 +52,7 @@ def with_text_struct(
             ids = pa.RecordBatch.from_arrays([pa.array(np.arange(batch.num_rows)), batch.column(source)], ["i", "text"])
             parts = [compute(s) for s in slices([ids], "i", "text")]
             arrays = [
-                pa.array(np.concatenate([p[k] for p in parts]) if parts else np.zeros(0), type=f.type) for k, f in enumerate(inner)
+                pa.array(np.concatenate([p[k] for p in parts]) if parts else [], type=f.type) for k, f in enumerate(inner)
             ]
             column = pa.StructArray.from_arrays(arrays, fields=list(inner))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), column], [*keep, name])
