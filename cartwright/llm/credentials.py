@@ -39,7 +39,7 @@ SIZES = np.array([len(a) for a in ALPHABETS])
 BANDS = np.array([16, 20, 24, 32, 40, 56, 80])
 # Scores are kept in steps of a quarter; a truly random string rarely departs by more than three.
 STEP, MOST, CAP = 0.25, 3.0, 10.0
-FALSE_SHARE = 0.01
+FALSE_SHARE = 0.05
 _AT_ONCE = 1 << 14
 
 
