@@ -33,6 +33,9 @@ _CART_WIRE = (
     f"{CORRUPT} STRING"
 )
 
+# The same with numbers as VARIANT too, for carts whose numbers are written in another form.
+_LOOSE_CART_WIRE = _CART_WIRE.replace("BIGINT", "VARIANT").replace("DOUBLE", "VARIANT").replace("INT>>", "VARIANT>>")
+
 _SHIPPING_WIRE = (
     "cartId VARIANT, address VARIANT, city VARIANT, zipCode VARIANT, state VARIANT, "
     f"{CORRUPT} STRING"
@@ -53,30 +56,56 @@ def _variant_text(name: str) -> str:
     return f"variant_get({name}, '$', 'string')"
 
 
-def parse_cart(value: Column) -> Column:
+def _loose_number(name: str, kind: str) -> tuple[str, str]:
+    """SQL for the value of a VARIANT number, and whether it is one of the SQL type ``kind`` or absent.
+
+    Whole numbers may have decimal places, which are dropped.  Numbers may also be
+    text, whole ones without decimal places; spaces around them do not matter.
+    """
+    value = f"try_variant_get({name}, '$', '{kind}')"
+    digits = r"\\d+" if kind != "double" else r"(\\d+[.]?\\d*|[.]\\d+)([eE][+-]?\\d+)?"
+    text = rf"variant_get({name}, '$', 'string') RLIKE '^\\s*-?{digits}\\s*$'"
+    number = f"schema_of_variant({name}) RLIKE '^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL.*|FLOAT|DOUBLE)$'"
+    return value, (
+        f"({name} IS NULL OR schema_of_variant({name}) = 'VOID' OR "
+        f"{value} IS NOT NULL AND ({number} OR schema_of_variant({name}) = 'STRING' AND {text}))"
+    )
+
+
+def parse_cart(value: Column, loose: bool = False) -> Column:
     """Parse a cart value once; the result feeds :func:`cart_fields`."""
-    return F.from_json(value, _CART_WIRE, PARSE_OPTIONS)
+    return F.from_json(value, _LOOSE_CART_WIRE if loose else _CART_WIRE, PARSE_OPTIONS)
 
 
-def cart_fields(parsed: str = "_p") -> dict[str, Column]:
+def cart_fields(parsed: str = "_p", loose: bool = False) -> dict[str, Column]:
     """The ``decodable`` test and the typed cart fields of a parsed column.
 
     The field expressions are meaningful only where ``decodable`` holds;
     callers null them elsewhere (see :func:`_flagged`).  A value decodes when it is one JSON object whose ``orders`` is an array of
     objects with no null element, every string field holds text or null, and
     every number fits its type.  Absent or null numbers read as 0, absent
-    strings as null.
+    strings as null.  With ``loose``, numbers may be written in another form
+    (see :func:`_loose_number`).
     """
     p = parsed
+    if loose:
+        price, price_ok = _loose_number("o.price", "double")
+        amount, amount_ok = _loose_number("o.amount", "int")
+        issued, issued_ok = _loose_number(f"{p}.issuedTimestamp", "bigint")
+        delivered, delivered_ok = _loose_number(f"{p}.deliveredOn", "bigint")
+        line_numbers_ok, numbers_ok = f" AND {price_ok} AND {amount_ok}", f" AND {issued_ok} AND {delivered_ok}"
+    else:
+        price, amount, issued, delivered = "o.price", "o.amount", f"{p}.issuedTimestamp", f"{p}.deliveredOn"
+        line_numbers_ok = numbers_ok = ""
     lines_ok = (
         f"forall({p}.orders, o -> o IS NOT NULL AND "
         + " AND ".join(_variant_text_ok(f"o.{n}") for n in ("orderId", "productId", "productCategory"))
-        + ")"
+        + f"{line_numbers_ok})"
     )
     decodable = F.coalesce(
         F.expr(
             f"{p} IS NOT NULL AND {p}.{CORRUPT} IS NULL AND {p}.orders IS NOT NULL AND "
-            f"{_variant_text_ok(p + '.cardId')} AND {_variant_text_ok(p + '.userId')} AND {lines_ok}"
+            f"{_variant_text_ok(p + '.cardId')} AND {_variant_text_ok(p + '.userId')} AND {lines_ok}{numbers_ok}"
         ),
         F.lit(False),
     )
@@ -85,16 +114,16 @@ def cart_fields(parsed: str = "_p") -> dict[str, Column]:
         f"'orderId', {_variant_text('o.orderId')}, "
         f"'productId', {_variant_text('o.productId')}, "
         f"'productCategory', {_variant_text('o.productCategory')}, "
-        f"'price', coalesce(o.price, 0D), "
-        f"'amount', coalesce(o.amount, 0)))"
+        f"'price', coalesce({price}, 0D), "
+        f"'amount', coalesce({amount}, 0)))"
     )
 
     return {
         "decodable": decodable,
         "cardId": F.expr(_variant_text(f"{p}.cardId")),
         "userId": F.expr(_variant_text(f"{p}.userId")),
-        "issuedTimestamp": F.coalesce(F.col(f"{p}.issuedTimestamp"), F.lit(0).cast("bigint")),
-        "deliveredOn": F.coalesce(F.col(f"{p}.deliveredOn"), F.lit(0).cast("bigint")),
+        "issuedTimestamp": F.coalesce(F.expr(issued), F.lit(0).cast("bigint")),
+        "deliveredOn": F.coalesce(F.expr(delivered), F.lit(0).cast("bigint")),
         "orders": orders.cast(_CART_ORDER_DDL),
     }
 
@@ -223,11 +252,14 @@ def _only_decodable(parsed: DataFrame, keep: list[str], fields: dict[str, Column
     )
 
 
-def decodable_carts(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Only the records whose value decodes as a cart, with the typed cart."""
+def decodable_carts(messages: DataFrame, keep: list[str] | None = None, loose: bool = False) -> DataFrame:
+    """Only the records whose value decodes as a cart, with the typed cart.
+
+    With ``loose``, numbers may be written as text or with needless decimal places.
+    """
     keep = keep if keep is not None else ["partition", "offset"]
-    parsed = messages.select(*keep, parse_cart(F.col("value")).alias("_p"))
-    return _only_decodable(parsed, keep, cart_fields("_p"))
+    parsed = messages.select(*keep, parse_cart(F.col("value"), loose).alias("_p"))
+    return _only_decodable(parsed, keep, cart_fields("_p", loose))
 
 
 def decodable_addresses(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

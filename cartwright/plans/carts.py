@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from cartwright.functions.json_codec import decodable_carts, decode_carts
 from cartwright.operators import carts as ops
 from cartwright.operators.sales import category_sales_count
+from cartwright.sources.batch_log import write_batch
+from cartwright.sources.sales_table import append_sales, create_sales_table, scan_sales
+from cartwright.sources.scratch import scratch_folder
 from cartwright.sources.tables import read_table
 
 
@@ -108,14 +111,35 @@ def land_backfill(messages: DataFrame, table: str, quarantine: str, writer_id: s
     row per order line of every decodable record as batch 0 of
     ``writer_id``, and writes undecodable records (partition, offset, value)
     under ``quarantine``.  Running it again with the same ``writer_id``
-    replaces its own rows instead of adding them twice.
+    adds no row twice.
     """
-    from cartwright.sources.batch_log import write_batch
-    from cartwright.sources.sales_table import append_sales, create_sales_table
-
     spark = messages.sparkSession
     create_sales_table(spark, table)
     append_sales(ops.sales_lines(messages), table, writer_id, 0)
     d = decode_carts(messages, keep=[*ops.RECORD_KEY, "value"])
     bad = ops.distinct_records(d.where("NOT decodable").select(*ops.RECORD_KEY, "value"))
     write_batch(bad, f"{quarantine.rstrip('/')}/writer_id={writer_id}", 0)
+
+
+def missing_sales(messages: DataFrame, landed: DataFrame) -> DataFrame:
+    """Sales rows of a topic dump that the table rows ``landed`` lack.
+
+    Sales have no key, so rows are counted: one that the dump gives three times
+    and the table holds once is missing twice.  Equal rows are counted before they
+    are exchanged, so a very common one meets in no single task.
+    """
+    return ops.sales_lines(messages).exceptAll(landed)
+
+
+def fill_sales_gaps(messages: DataFrame, table: str) -> DataFrame:
+    """Append the sales that ``table`` lacks and return them.
+
+    For tables whose ingest skipped what arrived while it was down.  A second run
+    finds nothing missing.  No other job may land the same records meanwhile.
+    """
+    spark = messages.sparkSession
+    folder = scratch_folder(spark, "missing-sales")
+    missing_sales(messages, scan_sales(spark, table)).write.parquet(folder)
+    missing = spark.read.parquet(folder)
+    append_sales(missing, table, folder.rpartition("-")[2], 0)
+    return missing

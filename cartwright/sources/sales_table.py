@@ -1,59 +1,56 @@
 """The product sales table: create, append, scan, and a delimited-text copy.
 
-The table has four columns and no key.  Creation keeps existing rows.
-Appends from a stream are made replay-safe by writing each micro-batch into
-its own (writer_id, batch_id) partition with dynamic partition overwrite: a
-replayed batch replaces its own partition instead of adding rows twice.
-Readers see only the four sales columns.
+The table has four columns and no key: equal rows are separate sales.  It is a plain
+table without partitions that other tools can read and append to.  Creation
+keeps existing rows, and each batch of a writer lands once, however often it is
+repeated (see ``plain_table``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwright.schemas import PRODUCT_SALE, ddl
+from cartwright.sources.files import exists
+from cartwright.sources.hive_text import read_text, write_text
+from cartwright.sources.plain_table import append_once
 
 SALES_COLUMNS = [f.name for f in PRODUCT_SALE.fields]
 BATCH_COLUMNS = ["writer_id", "batch_id"]
 
 
 def create_sales_table(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Create the sales table if it is absent; an existing table keeps its rows.
+    """Create the sales table if it is absent; an existing table keeps its rows and format.
 
-    The table is Parquet, partitioned by the writer and batch that landed
-    each row so that stream batches can be rewritten idempotently.
+    With Hive support in the session it is a Hive table in Parquet, which Hive and
+    others read too; without, a Parquet table of the session's own catalog.
     """
-    loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(PRODUCT_SALE)}, writer_id STRING, batch_id BIGINT) "
-        f"USING parquet PARTITIONED BY (writer_id, batch_id){loc}"
-    )
+    hive = spark.conf.get("spark.sql.catalogImplementation") == "hive"
+    using = "hive OPTIONS (fileFormat 'parquet')" if hive else "parquet"
+    place = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(PRODUCT_SALE)}) USING {using}{place}")
 
 
-def append_sales(sales: DataFrame, name: str, writer_id: str, batch_id: int) -> None:
-    """Write ``sales`` as batch ``batch_id`` of ``writer_id``.
+def append_sales(sales: DataFrame, name: str, writer_id: str, batch_id: int) -> str | None:
+    """Append ``sales`` as batch ``batch_id`` of ``writer_id``, unless that batch has landed before.
 
-    Writing the same (writer_id, batch_id) again replaces that batch, so a
-    retried or replayed batch never doubles its rows.
+    Returns the batch's staging folder if this call made it (see ``append_once``).
+    Tables partitioned by writer and batch, as this library used to create them,
+    get the batch as a partition, which a repeated batch replaces.
     """
     if not writer_id.replace("-", "").replace("_", "").isalnum():
         raise ValueError(f"writer id must be alphanumeric: {writer_id!r}")
     spark = sales.sparkSession
-    view = f"_sales_batch_{writer_id}_{int(batch_id)}"
-    sales.select(*SALES_COLUMNS).createOrReplaceTempView(view)
-    try:
-        # A static partition spec replaces exactly this batch's partition.
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {name} PARTITION (writer_id = '{writer_id}', batch_id = {int(batch_id)}) "
-            f"SELECT {', '.join(SALES_COLUMNS)} FROM {view}"
-        )
-    finally:
-        spark.catalog.dropTempView(view)
+    if set(BATCH_COLUMNS) <= set(spark.table(name).columns):
+        partition = f"PARTITION (writer_id = '{writer_id}', batch_id = {int(batch_id)})"
+        spark.sql(f"INSERT OVERWRITE TABLE {name} {partition} SELECT {', '.join(SALES_COLUMNS)} FROM {{sales}}", sales=sales)
+        return None
+    return append_once(sales.select(*SALES_COLUMNS), name, writer_id, int(batch_id))
 
 
 def scan_sales(spark: SparkSession, name: str) -> DataFrame:
     """Every sales row landed so far, read by table name through the catalog."""
+    spark.catalog.refreshTable(name)  # others may have added files
     return spark.table(name).select(*SALES_COLUMNS)
 
 
@@ -62,48 +59,17 @@ def register_sales_view(spark: SparkSession, name: str, path: str) -> None:
     spark.read.parquet(path).select(*SALES_COLUMNS).createOrReplaceTempView(name)
 
 
-# Hive's default text layout: fields split by byte 0x01, null written as \N.
-TEXT_SEPARATOR = "\x01"
-TEXT_NULL = "\\N"
-
-
 def write_sales_text(sales: DataFrame, path: str) -> None:
-    """Store sales rows as delimited text files under ``path``.
+    """Store sales rows as text files in the new folder ``path``, in Hive's default layout.
 
-    One line per row, fields separated by 0x01, null as ``\\N``, an empty
-    string as nothing, no quoting.  A string holding a line break or 0x01,
-    or equal to the null marker itself, cannot be stored that way, so the
-    write fails on the first such value.
+    A string with a newline or 0x01 fails the write.  Carriage returns are kept, as
+    :func:`read_sales_text` ends lines at newlines only.
     """
-    bad = F.lit(False)
-    for c in ("productId", "productCategory"):
-        unstorable = F.col(c).rlike("[\\n\\r\\x01]") | (F.col(c) == F.lit(TEXT_NULL))
-        bad = bad | F.coalesce(unstorable, F.lit(False))
-    # Each field becomes text; a double's text reads back to the same value.
-    line = F.concat_ws(
-        TEXT_SEPARATOR,
-        *[F.coalesce(F.col(c).cast("string"), F.lit(TEXT_NULL)) for c in SALES_COLUMNS],
-    )
-    checked = sales.select(
-        F.when(bad, F.raise_error(F.lit("value with newline or 0x01 cannot be stored as text")))
-        .otherwise(line)
-        .alias("value")
-    )
-    checked.write.mode("errorifexists").text(path)
+    if exists(sales.sparkSession, path):
+        raise FileExistsError(path)
+    write_text(sales.select(*SALES_COLUMNS), path, line_ends=r"\n")
 
 
 def read_sales_text(spark: SparkSession, path: str) -> DataFrame:
     """Read sales rows back from text files written by :func:`write_sales_text`."""
-    parts = F.split(F.col("value"), TEXT_SEPARATOR, -1)
-
-    def field(i: int, dtype: str):
-        v = parts.getItem(i)
-        v = F.when(v == F.lit(TEXT_NULL), F.lit(None)).otherwise(v)
-        return v.cast(dtype) if dtype != "string" else v
-
-    return spark.read.text(path).select(
-        field(0, "string").alias("productId"),
-        field(1, "string").alias("productCategory"),
-        field(2, "double").alias("totalAmount"),
-        field(3, "bigint").alias("issueTimeStamp"),
-    )
+    return read_text(spark, path, PRODUCT_SALE)

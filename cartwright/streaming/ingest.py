@@ -4,11 +4,11 @@ Every micro-batch decodes its cart records, appends one sales row per order
 line to the sales table and writes undecodable records to a quarantine.
 The plan per batch is narrow (decode, explode, project): no shuffle.
 
-Exactly-once on restart: the checkpoint tracks source progress; each batch
-lands in its own (writer_id, batch_id) partition of the table with dynamic
-partition overwrite, so a batch replayed after a crash replaces its own rows
-instead of adding them again.  ``writer_id`` is stored beside the checkpoint,
-so a new checkpoint on an existing table never collides with older batches.
+Exactly-once on restart: the checkpoint tracks source progress, and the sales
+table takes each batch of a writer once (see ``sources.plain_table``), so a batch
+replayed after a crash adds only what its first attempt left out.  This holds for
+plain tables that other tools write to as well.  ``writer_id`` is stored beside the
+checkpoint, so a new checkpoint on an existing table never collides with older batches.
 
 Exact copies of a record (same topic, partition, offset) count once, however
 much later a copy comes, and no record is dropped for arriving late.  The keys
@@ -27,6 +27,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cartwright.functions.json_codec import decode_carts
 from cartwright.operators.carts import RECORD_KEY, line_total
 from cartwright.sources.batch_log import write_batch
+from cartwright.sources.files import remove
 from cartwright.sources.sales_table import append_sales, create_sales_table
 
 DEFAULT_TRIGGER = "15 seconds"
@@ -72,6 +73,15 @@ def distinct_in_stream(messages: DataFrame, delay: str | None = None, key: list[
     known to follow soon.  Arrival (the micro-batch time) only moves forward,
     so no record is dropped as late either way.
     """
+    if "offset" in key:
+        # A record without a position is a copy of none: it goes by a random one of its own.
+        random_offset = -1 - (F.rand() * 2**62).cast("long")
+        kept = _distinct(messages.withColumn("offset", F.coalesce("offset", random_offset)), delay, key)
+        return kept.withColumn("offset", F.when(F.col("offset") >= 0, F.col("offset")))
+    return _distinct(messages, delay, key)
+
+
+def _distinct(messages: DataFrame, delay: str | None, key: list[str]) -> DataFrame:
     if delay is None:
         return messages.dropDuplicates(key)
     return (
@@ -124,7 +134,12 @@ def start_sales_ingest(
     create_sales_table(spark, table)
     writer = writer_id_for(spark, checkpoint)
 
+    staged: list[str] = []
+
     def land(batch: DataFrame, batch_id: int) -> None:
+        # The batches before this one are in the checkpoint and cannot come again.
+        while staged:
+            remove(spark, staged.pop())
         # The batch feeds several writes; cache it so the source and the
         # de-duplication state are read once per batch.
         batch = batch.persist()
@@ -139,7 +154,8 @@ def start_sales_ingest(
             # above the cache, so the value is never parsed twice.
             decoded = decode_carts(records, keep=[*RECORD_KEY, "value"]).persist()
             try:
-                append_sales(sales_of_batch(decoded), table, writer, batch_id)
+                if folder := append_sales(sales_of_batch(decoded), table, writer, batch_id):
+                    staged.append(folder)
                 write_batch(quarantine_of_batch(decoded), f"{quarantine.rstrip('/')}/writer_id={writer}", batch_id)
             finally:
                 decoded.unpersist()
