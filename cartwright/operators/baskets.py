@@ -113,6 +113,8 @@ def pagerank(
         dangling = stats["dangling"]
         if stats["delta"] is None or stats["delta"] < tol / n:
             break
+    else:
+        raise RuntimeError(f"scores still move after {max_rounds} rounds; allow more or a larger tol")
     share.unpersist()
     return ranks.select(F.col("node").alias("productId"), "score")
 

@@ -67,6 +67,23 @@ def address_history(addresses: DataFrame) -> DataFrame:
     )
 
 
+def merge_history(history: DataFrame, addresses: DataFrame) -> DataFrame:
+    """An address history with later shipping records merged in, without the records it was made of.
+
+    A version counts as its address at the time it began, and a record as its address at
+    its broker time.  At one time, a record replaces a version, and of several records
+    the last one counts.  Versions are then formed anew, so a late record takes its place
+    in time, and merging the same records again changes nothing.
+    """
+    columns = ["cartId", "timestamp", "_new", "partition", "offset", *ADDRESS_FIELDS]
+    old = history.withColumnsRenamed({"valid_from": "timestamp"}).withColumns(
+        {"_new": F.lit(False), "partition": F.lit(None).cast("int"), "offset": F.lit(None).cast("bigint")}
+    )
+    states = old.select(*columns).unionByName(addresses.where("cartId IS NOT NULL").withColumn("_new", F.lit(True)).select(*columns))
+    last = states.groupBy("cartId", "timestamp").agg(F.max(F.struct(*columns[2:])).alias("s"))
+    return address_history(last.select("cartId", "timestamp", "s.*"))
+
+
 def normalise_status(status: Column) -> Column:
     """Trim, upper-case and turn each inner space into an underscore."""
     return F.regexp_replace(F.upper(F.trim(status)), " ", "_")

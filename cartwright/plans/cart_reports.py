@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwright.functions.days import floor_day
+from cartwright.functions.days import floor_day, whole_days_between
 from cartwright.operators.sampling import stratified_sample
 from cartwright.functions.json_codec import decodable_carts, decode_carts, decode_shipping
 from cartwright.operators import carts as ops
@@ -101,7 +101,7 @@ def purchase_gaps(carts: DataFrame) -> DataFrame:
         "cardId",
         (F.col("_before") + F.col("_rn")).cast("int").alias("seq"),
         F.coalesce("_prev_card", "_prev_last.cardId").alias("prev_cardId"),
-        F.floor((F.col("issuedTimestamp") - prev_ts) / SECONDS_PER_DAY).cast("bigint").alias("gap_days"),
+        whole_days_between(prev_ts, F.col("issuedTimestamp")).alias("gap_days"),
     )
 
 

@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwright.functions.days import utc_date
+from cartwright.functions.days import day_number, utc_date
 from cartwright.operators.sales import category_sales_count
-from cartwright.schemas import SECONDS_PER_DAY
 from cartwright.sources.sales_table import register_sales_view, scan_sales
 from cartwright.sources.tables import table_path
 
@@ -83,13 +82,11 @@ def running_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame
 def revenue_moving_average_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-calendar-day moving average of daily revenue per category.
 
-    A range frame over the issue day in seconds covers the day and the six
+    A range frame over the issue day's number covers the day and the six
     before it; days without sales add nothing to the sum, and the sum is
     divided by 7 regardless.
     """
-    w = Window.partitionBy("productCategory").orderBy("issueTimeStamp").rangeBetween(
-        -6 * SECONDS_PER_DAY, 0
-    )
+    w = Window.partitionBy("productCategory").orderBy(day_number(F.col("issueTimeStamp"))).rangeBetween(-6, 0)
     return _daily(spark, data_dir).select(
         "productCategory", "issueTimeStamp", (F.sum("day_revenue").over(w) / 7.0).alias("avg_7d")
     )

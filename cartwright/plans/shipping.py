@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.functions.days import days_between, whole_days_between
 from cartwright.functions.json_codec import decode_shipping
 from cartwright.operators import shipping as ops
 from cartwright.functions.json_codec import decodable_carts
 from cartwright.operators.carts import unique_carts, unique_cart_lines
 from cartwright.operators.joins import maybe_broadcast
 from cartwright.operators.catalog import geo_flatten
+from cartwright.schemas import SECONDS_PER_DAY
+from cartwright.sources.batch_log import read_batches, write_batch
 from cartwright.sources.tables import read_table
 
 
@@ -194,7 +197,7 @@ def _lines_with_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_lead_time_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from cart issue to first delivery, per category."""
     j = _lines_with_timeline(spark, data_dir).where("delivered_at IS NOT NULL")
-    days = (F.col("delivered_at") - F.col("issuedTimestamp")) / 86400.0
+    days = days_between(F.col("issuedTimestamp"), F.col("delivered_at"))
     return j.groupBy("productCategory").agg(
         F.count(F.lit(1)).alias("delivered"),
         F.avg(days).alias("avg_days"),
@@ -206,7 +209,8 @@ def delivery_lead_time_by_category(spark: SparkSession, data_dir: str) -> DataFr
 def on_time_delivery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of delivered lines that arrived by the promised day, per category."""
     j = _lines_with_timeline(spark, data_dir).where("delivered_at IS NOT NULL")
-    on_time = F.col("delivered_at") < F.col("deliveredOn") + 86400
+    # A promised day whose end 64 bits do not hold is never missed.
+    on_time = F.coalesce(F.col("delivered_at") < F.try_add(F.col("deliveredOn"), F.lit(SECONDS_PER_DAY)), F.lit(True))
     return (
         j.groupBy("productCategory")
         .agg(F.count(F.lit(1)).alias("delivered"), F.count(F.when(on_time, 1)).alias("on_time"))
@@ -299,8 +303,6 @@ def merge_address_history(messages: DataFrame, records_log: str, history_log: st
     out of order).  Carts not touched keep their rows.  Merging the same
     batch again rewrites the same rows.
     """
-    from cartwright.sources.batch_log import read_batches, write_batch
-
     spark = messages.sparkSession
     fresh = ops.decoded_addresses(messages).where("cartId IS NOT NULL").persist()
     try:
@@ -318,15 +320,59 @@ def merge_address_history(messages: DataFrame, records_log: str, history_log: st
         fresh.unpersist()
 
 
-def read_address_history(spark: SparkSession, history_log: str) -> DataFrame:
-    """The history table: each cart's versions from the newest batch that rebuilt it."""
-    from cartwright.sources.batch_log import read_batches
+def read_address_history(spark: SparkSession, history_log: str, before: int | None = None) -> DataFrame:
+    """The history table: each cart's versions from the newest batch that rebuilt it.
 
+    With ``before``, as it was before that batch.
+    """
     rows = read_batches(spark, history_log)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
     newest = rows.groupBy("cartId").agg(F.max("batch_id").alias("batch_id"))
     return rows.join(newest, ["cartId", "batch_id"]).drop("batch_id")
 
 
+def extend_address_history(messages: DataFrame, history_log: str, batch_id: int) -> None:
+    """Merge shipping records into a history whose own records are gone.
+
+    For histories that began as a table of versions, written as an earlier batch of
+    ``history_log`` with ``write_batch``.  Only carts that the records name are
+    written; merging the same records again, as this batch or another, changes nothing.
+    """
+    addresses = ops.decoded_addresses(messages).where("cartId IS NOT NULL").persist()
+    try:
+        history = read_address_history(messages.sparkSession, history_log, before=batch_id)
+        touched = history.join(addresses.select("cartId").distinct(), "cartId", "left_semi")
+        write_batch(ops.merge_history(touched, addresses), history_log, batch_id)
+    finally:
+        addresses.unpersist()
+
+
+def address_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``address_history`` with all shipping messages merged in."""
+    return ops.merge_history(read_table(spark, data_dir, "address_history"), _addresses(spark, data_dir))
+
+
+# 2026-07-01 00:00 UTC
+AS_OF = 1782864000
+
+
+def overdue_order_lines(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """Tracked order lines still open at ``as_of`` (epoch seconds) although their promised day is over.
+
+    Status events after ``as_of`` do not count.  A delivery day of 0 promises nothing.
+    """
+    lines = unique_cart_lines(read_table(spark, data_dir, "cart_messages"))
+    late = lines.where((F.col("deliveredOn") != 0) & (F.col("deliveredOn") <= as_of - SECONDS_PER_DAY))
+    events = read_table(spark, data_dir, "shipping_status")
+    then = ops.current_status(events.where(ops.normalise_change_date(F.col("changeDate")) <= as_of))
+    still_open = then.where("status NOT IN ('DELIVERED', 'RETURNED', 'CANCELLED')").select("orderId", "status")
+    return late.join(still_open, "orderId").select(
+        "cardId", "line_index", "orderId", "userId", "productId", "deliveredOn", "status",
+        whole_days_between(F.col("deliveredOn"), F.lit(as_of).cast("bigint")).alias("days_overdue"),
+    )
+
+
 def cart_shipping_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds between each cart's first cart message and its first shipping message.
 

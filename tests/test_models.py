@@ -97,3 +97,17 @@ def test_held_out_evaluations(spark, sf001):
     assert 0.0 <= hits.model_hit_rate <= 1.0 and 0.0 <= hits.popular_hit_rate <= 1.0
     auc = models.return_risk_auc(lines, status_timeline(spark.read.parquet(f"{sf001}/shipping_status.parquet")))
     assert 0.0 <= auc <= 1.0
+
+
+def test_return_risk_learns_from_what_is_known_at_order_time(spark):
+    # Made-up lines: one category comes back far more often, and open lines of it are to score higher.
+    lines = [(f"o{n}", f"c{n}", "p", "cx"[n % 2], 10.0 + n % 7, 1, 10.0 + n % 7, 86400 * (n % 50)) for n in range(900)]
+    events = [(f"o{n}", 5 if n % 20 == 0 or (n % 2 and n % 3) else None) for n in range(700)]
+    lines = spark.createDataFrame(
+        lines, "orderId string, cardId string, productId string, productCategory string, price double, amount int, totalAmount double, issuedTimestamp long"
+    )
+    timeline = spark.createDataFrame(events, "orderId string, returned_at long").selectExpr("*", "4L AS delivered_at")
+    assert models.return_risk_auc(lines, timeline) > 0.7
+    current = spark.createDataFrame([(f"o{n}", "SHIPPED") for n in range(700, 900)], "orderId string, status string")
+    risk = {r.productCategory: r.return_risk for r in models.return_risk(lines, timeline, current).collect()}
+    assert risk["x"] > risk["c"] + 0.3
