@@ -24,6 +24,8 @@ each pair of block and bucket.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,6 +41,7 @@ ANCHOR = 20
 BLOCK_BYTES = 8 << 20
 BUCKETS_PER_BLOCK = 1
 SLICE = 1 << 19
+PART = 1 << 17
 HOT_BLOCKS = 256
 LAST = (1 << 63) - 1
 
@@ -191,6 +194,38 @@ def _shared_pieces(blocks: int, width: int):
     return run
 
 
+def _parts(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbouring items whose sizes add up to about ``PART``; a larger item is a range of its own."""
+    total, low = np.cumsum(sizes), 0
+    while low < len(sizes):
+        done = total[low - 1] if low else 0
+        high = max(low + 1, int(np.searchsorted(total, done + PART, side="right")))
+        yield low, high
+        low = high
+
+
+def _owners_in_parts(data: np.ndarray, begin: np.ndarray, size: np.ndarray, document: np.ndarray, width: int) -> np.ndarray:
+    """:func:`suffix_owners` of the suffixes of all stretches, sorted in parts to bound memory.
+
+    Suffixes that begin with the same ``width`` bytes have the same hash and so meet in one part.
+    """
+    count = 1 + int(size.sum()) // PART
+    part, piece = np.zeros(size.sum(), np.uint16), np.repeat(np.arange(len(size), dtype=np.int32), size)
+    first = np.cumsum(size) - size
+    for i, j in _parts(size):
+        spans = ragged(begin[i:j], size[i:j] + width - 1)
+        inner = np.cumsum(size[i:j] + width - 1) - (size[i:j] + width - 1)
+        hashes = mix(Rolling(data[spans]).every(width)[ragged(inner, size[i:j])])
+        part[first[i] : first[j - 1] + size[j - 1]] = hashes % np.uint64(count)
+    owners = np.zeros(len(part), np.int64)
+    for p in range(count):
+        mine = np.flatnonzero(part == p)
+        if len(mine):
+            own = piece[mine]
+            owners[mine] = suffix_owners(data, begin[own] + mine - first[own], document[own], width)
+    return owners
+
+
 def _later_copies(width: int):
     """Mark the strings of a bucket that a smaller document has too."""
 
@@ -205,12 +240,19 @@ def _later_copies(width: int):
         length = size + width - 1
         begin = np.cumsum(length) - length
         # Equal stretches share their suffixes, so only one of each kind is sorted, with its smallest document.
-        _, one, which = np.unique(Rolling(data).between(begin, begin + length), return_index=True, return_inverse=True)
+        content = np.concatenate([np.zeros(0, np.uint64), *(
+            Rolling(data[begin[i] : begin[j - 1] + length[j - 1]]).between(begin[i:j] - begin[i], begin[i:j] - begin[i] + length[i:j])
+            for i, j in _parts(length)
+        )])
+        _, one, which = np.unique(content, return_index=True, return_inverse=True)
         least = np.full(len(one), LAST)
         np.minimum.at(least, which, order)
         at = np.cumsum(size[one]) - size[one]
-        owners = suffix_owners(data, ragged(begin[one], size[one]), np.repeat(least, size[one]), width)
-        later = owners[ragged(at[which], size)] < np.repeat(order, size)
+        owners = _owners_in_parts(data, begin[one], size[one], least, width)
+        later = np.zeros(size.sum(), bool)
+        first = np.cumsum(size) - size
+        for i, j in _parts(size):
+            later[first[i] : first[j - 1] + size[j - 1]] = owners[ragged(at[which[i:j]], size[i:j])] < np.repeat(order[i:j], size[i:j])
         # Runs of marked strings, cut where one stretch ends.
         edge = np.zeros(len(later), bool)
         edge[np.cumsum(size) - size] = True
