@@ -332,12 +332,18 @@ def read_address_history(spark: SparkSession, history_log: str, before: int | No
     return rows.join(newest, ["cartId", "batch_id"]).drop("batch_id")
 
 
+def import_address_history(history: DataFrame, history_log: str) -> None:
+    """Begin the log of a history that exists as a table of versions; repeated rows count once."""
+    none = history.sparkSession.createDataFrame([], "cartId string, timestamp timestamp, partition int, offset long, address string, city string, zipCode string, state string")
+    write_batch(ops.merge_history(history, none), history_log, 0)
+
+
 def extend_address_history(messages: DataFrame, history_log: str, batch_id: int) -> None:
     """Merge shipping records into a history whose own records are gone.
 
-    For histories that began as a table of versions, written as an earlier batch of
-    ``history_log`` with ``write_batch``.  Only carts that the records name are
-    written; merging the same records again, as this batch or another, changes nothing.
+    For histories that began with :func:`import_address_history`; ``batch_id`` is 1 or
+    more.  Only carts that the records name are written; merging the same records
+    again, as this batch or another, changes nothing.
     """
     addresses = ops.decoded_addresses(messages).where("cartId IS NOT NULL").persist()
     try:

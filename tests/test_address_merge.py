@@ -7,7 +7,6 @@ import pytest
 from cartwright.operators.carts import unique_cart_lines
 from cartwright.operators.shipping import STATUSES
 from cartwright.plans import shipping
-from cartwright.sources.batch_log import write_batch
 from tests.brute import decode_shipping
 
 FIELDS = ["address", "city", "zipCode", "state"]
@@ -44,7 +43,7 @@ def test_merge(spark, folder, request, scratch_dir):
     want = merged(history.collect(), messages.collect())
     assert _ms(shipping.address_history_merge(spark, d)) == want
     # The same in two batches, the later half first, and one of them again.
-    write_batch(history, scratch_dir, 0)
+    shipping.import_address_history(history, scratch_dir)
     cut = messages.approxQuantile("offset", [0.5], 0.0)[0]
     late, early = messages.where(f"offset >= {cut}"), messages.where(f"offset < {cut}")
     for batch, part in enumerate([late, early, early, late], 1):
