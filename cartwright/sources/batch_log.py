@@ -5,7 +5,7 @@ failure.  Writing each batch into its own ``batch_id`` partition with
 dynamic partition overwrite makes the write idempotent: the replay replaces
 what the first attempt left, so nothing is lost or doubled.  Keyed tables
 (latest status, latest address) are kept as such a log of per-batch rows and
-read back with a reduction per key (see ``operators.keyed``).
+read back with a reduction per key.
 """
 
 from __future__ import annotations
@@ -57,9 +57,12 @@ def _snapshots(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def compact(spark: SparkSession, path: str, reduce) -> int | None:
+def compact(spark: SparkSession, path: str, reduce, before: int | None = None) -> int | None:
     """Fold the log into a snapshot: ``reduce`` of all rows read so far.
 
+    With ``before``, only batches with smaller ids are folded, for logs whose newest
+    batch may still be repeated.
+
     ``reduce`` maps log rows to one row per key with the same columns (a
     newest-wins reduction, so folding it again changes nothing).  The
     snapshot is written as ``upto=<newest batch id>``; rewriting it is
@@ -67,6 +70,8 @@ def compact(spark: SparkSession, path: str, reduce) -> int | None:
     batch id it covers, or None for an empty log.
     """
     rows = read_batches(spark, path)
+    if before is not None:
+        rows = rows.where(F.col(BATCH_COLUMN) < before)
     upto = rows.agg(F.max(BATCH_COLUMN)).first()[0]
     if upto is None:
         return None

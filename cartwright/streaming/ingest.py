@@ -2,7 +2,8 @@
 
 Every micro-batch decodes its cart records, appends one sales row per order
 line to the sales table and writes undecodable records to a quarantine.
-The plan per batch is narrow (decode, explode, project): no shuffle.
+Decoding is narrow; what is shuffled is one compact row of sales per record, to find
+copies within the batch.
 
 Exactly-once on restart: the checkpoint tracks source progress, and the sales
 table takes each batch of a writer once (see ``sources.plain_table``), so a batch
@@ -11,8 +12,8 @@ plain tables that other tools write to as well.  ``writer_id`` is stored beside
 checkpoint, so a new checkpoint on an existing table never collides with older batches.
 
 Exact copies of a record (same topic, partition, offset) count once, however
-much later a copy comes, and no record is dropped for arriving late.  The keys
-seen so far are kept in state, which lies on disk (see :func:`start_stream`).
+much later a copy comes, and no record is dropped for arriving late.  The positions
+taken so far are kept beside the checkpoint, one bit for each (see ``seen``).
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from cartwright.operators.carts import RECORD_KEY, line_total
 from cartwright.sources.batch_log import write_batch
 from cartwright.sources.files import remove
 from cartwright.sources.sales_table import append_sales, create_sales_table
+from cartwright.streaming.seen import earlier_positions, remember, unseen
 
 DEFAULT_TRIGGER = "15 seconds"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -92,22 +94,27 @@ def _distinct(messages: DataFrame, delay: str | None, key: list[str]) -> DataFra
     )
 
 
-def sales_of_batch(decoded: DataFrame) -> DataFrame:
-    """Sales rows of decoded records: one per order line, values as decoded."""
-    lines = decoded.where("decodable").select(
-        F.col("issuedTimestamp").alias("issueTimeStamp"), F.inline("orders")
-    )
-    return lines.select(
-        "productId",
-        "productCategory",
-        line_total(F.col("amount"), F.col("price")).alias("totalAmount"),
-        "issueTimeStamp",
+def _once(records: DataFrame) -> DataFrame:
+    """Copies of a record within a batch count once; rows without an offset are copies of none."""
+    own = F.when(F.col("offset").isNull(), F.monotonically_increasing_id())
+    return records.withColumn("own", own).distinct().drop("own")
+
+
+def sales_of_batch(decoded: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Sales rows of decoded records: one per order line, values as decoded.
+
+    Copies are removed here, where a record is down to its sales.
+    """
+    line = lambda o: F.struct(
+        o["productId"].alias("productId"), o["productCategory"].alias("productCategory"), line_total(o["amount"], o["price"]).alias("totalAmount")
     )
+    records = decoded.where("decodable").select(*RECORD_KEY, F.col("issuedTimestamp").alias("issueTimeStamp"), F.transform("orders", line).alias("lines"))
+    return unseen(_once(records), earlier).select(F.inline("lines"), "issueTimeStamp")
 
 
-def quarantine_of_batch(decoded: DataFrame) -> DataFrame:
+def quarantine_of_batch(decoded: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Undecodable records with where they came from and their raw value."""
-    return decoded.where("NOT decodable").select("topic", "partition", "offset", "value")
+    return unseen(_once(decoded.where("NOT decodable").select(*RECORD_KEY, "value")), earlier)
 
 
 def start_sales_ingest(
@@ -129,19 +136,24 @@ def start_sales_ingest(
     ``trigger``.  With ``start_time``, each topic partition is processed
     from its first record stamped at or after that time (see
     :func:`from_start_offsets`).
+
+    Copies of a record count once however late they come, at one bit per record
+    (see ``seen``).  With ``dedup_delay``, record keys are Spark's streaming state
+    instead and released that long after their record arrived, or never if it is
+    ``"forever"``; checkpoints that began so must go on so.
     """
     spark = messages.sparkSession
     create_sales_table(spark, table)
     writer = writer_id_for(spark, checkpoint)
 
+    seen = f"{checkpoint.rstrip('/')}/seen"
     staged: list[str] = []
 
     def land(batch: DataFrame, batch_id: int) -> None:
         # The batches before this one are in the checkpoint and cannot come again.
         while staged:
             remove(spark, staged.pop())
-        # The batch feeds several writes; cache it so the source and the
-        # de-duplication state are read once per batch.
+        # The batch feeds several writes; cache it so the source is read once per batch.
         batch = batch.persist()
         try:
             if batch.isEmpty():
@@ -154,17 +166,21 @@ def start_sales_ingest(
             # above the cache, so the value is never parsed twice.
             decoded = decode_carts(records, keep=[*RECORD_KEY, "value"]).persist()
             try:
-                if folder := append_sales(sales_of_batch(decoded), table, writer, batch_id):
+                earlier = earlier_positions(records, seen, batch_id) if dedup_delay is None else None
+                if folder := append_sales(sales_of_batch(decoded, earlier), table, writer, batch_id):
                     staged.append(folder)
-                write_batch(quarantine_of_batch(decoded), f"{quarantine.rstrip('/')}/writer_id={writer}", batch_id)
+                write_batch(quarantine_of_batch(decoded, earlier), f"{quarantine.rstrip('/')}/writer_id={writer}", batch_id)
+                if dedup_delay is None:
+                    remember(records, seen, batch_id)
             finally:
                 decoded.unpersist()
         finally:
             batch.unpersist()
 
+    if dedup_delay is not None:
+        messages = distinct_in_stream(messages, None if dedup_delay == "forever" else dedup_delay)
     w = (
-        distinct_in_stream(messages, dedup_delay)
-        .writeStream.foreachBatch(land)
+        messages.writeStream.foreachBatch(land)
         .option("checkpointLocation", checkpoint)
         .queryName(f"sales_ingest_{table}")
     )
