@@ -19,9 +19,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from cartwright.plans import baskets, cart_reports, carts, checkout, models, sales_reports, shipping
+from cartwright.plans import baskets, cart_reports, carts, checkout, fulfilment, models, sales_reports, shipping
 
-MODULES = [carts, sales_reports, checkout, shipping, cart_reports, baskets, models]
+MODULES = [carts, sales_reports, checkout, shipping, fulfilment, cart_reports, baskets, models]
 
 
 def batch_jobs() -> dict:
