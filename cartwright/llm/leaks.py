@@ -22,9 +22,12 @@ from cartwright.llm.tables import written
 from cartwright.llm.vectors import Slice, batch_slices, lower_ascii
 from cartwright.operators.joins import maybe_broadcast
 
+# Long q-grams are rare, but an item of less than 50 bytes can lose all of them to a tenth of edits; shorter ones then remain.
 Q = 8
+SHORT_Q = 5
+SHORT_BYTES = 50
 EDIT_SHARE = 0.1
-LEAST_SHARED = 4
+PAIRS_AT_ONCE = 1 << 21
 BLOCK_BYTES = 8 << 20
 _FILTER_BITS = 22
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -39,26 +42,31 @@ def fold(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    """The q bytes from each position on, as one number."""
-    if len(data) < Q:
+def _grams(data: np.ndarray, q: int) -> np.ndarray:
+    """The ``q`` bytes (8 at most) from each position on, as one number."""
+    if len(data) < q:
         return np.zeros(0, np.uint64)
-    return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, Q)).view(np.uint64).ravel()
+    padded = np.concatenate([data, np.zeros(8 - q, np.uint8)])
+    eight = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, 8)).view(np.uint64).ravel()
+    return eight & np.uint64((1 << 8 * q) - 1)
 
 
 @dataclass
 class Items:
-    """Benchmark items prepared for search."""
+    """Benchmark items prepared for search by their q-grams of ``q`` bytes."""
 
     ids: list
     texts: list[np.ndarray]
+    q: int = Q
 
     def __post_init__(self) -> None:
         lengths = np.array([len(t) for t in self.texts], np.int64)
-        self.edits = np.clip(np.minimum(EDIT_SHARE * lengths, (lengths + 1 - LEAST_SHARED) / Q - 1), 0, None).astype(np.int64)
-        self.bounds = np.maximum(lengths + 1 - Q * (self.edits + 1), 1)
+        self.edits = (EDIT_SHARE * lengths).astype(np.int64)
+        self.bounds = np.maximum(lengths + 1 - self.q * (self.edits + 1), 1)
+        # No occurrence, with the q-grams of its band, is longer than this.
+        self.reach = int((lengths + 4 * (self.edits + 1)).max(initial=0)) + self.q
         self.width = 2 * (self.edits + 1)
-        per_item = [_grams(t) for t in self.texts]
+        per_item = [_grams(t, self.q) for t in self.texts]
         grams = np.concatenate([*per_item, np.zeros(0, np.uint64)])
         order = np.argsort(grams, kind="stable")
         self.grams, self.first, self.count = np.unique(grams[order], return_index=True, return_counts=True)
@@ -92,21 +100,66 @@ def align(item: np.ndarray, region: np.ndarray, most: int) -> tuple[int, int]:
     return int(row[best]), min(len(region), len(item) + best - most)
 
 
+def _shortened(data: np.ndarray, offsets: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+    """Texts with runs of one byte cut to ``most``, their offsets, and where each byte left was (None: nothing cut)."""
+    edges = np.union1d(np.flatnonzero(data[1:] != data[:-1]) + 1, offsets)
+    sizes = np.diff(edges)
+    long = np.flatnonzero(sizes > most)
+    if not len(long):
+        return data, offsets, None
+    keep = np.ones(len(data), bool)
+    for first, size in zip(edges[long], sizes[long], strict=True):
+        keep[first + most // 2 : first + size - (most - most // 2)] = False
+    left = np.concatenate([[0], np.cumsum(keep)])
+    return data[keep], left[offsets], np.flatnonzero(keep)
+
+
+def _windows(at: np.ndarray, count: np.ndarray, reach: int):
+    """Stretches of hits with about ``PAIRS_AT_ONCE`` pairs each; any ``reach`` bytes lie whole in one of them."""
+    total, first = np.cumsum(count), 0
+    while first < len(at):
+        full = np.searchsorted(total, total[first] + PAIRS_AT_ONCE)
+        last = max(int(full), int(np.searchsorted(at, at[first] + 2 * reach)))
+        yield slice(first, last)
+        if last >= len(at):
+            return
+        first = int(np.searchsorted(at, at[last] - reach))
+
+
 def find(s: Slice, items: Items) -> list[tuple[int, int, int, int, int]]:
-    """(text index, item index, first byte, end, edits) of every occurrence in a slice."""
-    if not len(items.grams) or len(s.data) < Q:
+    """(text index, item index, first byte, end, edits) of the occurrences in a slice.
+
+    Inside a run of one character that is longer than any item, only places near its ends are listed.
+    """
+    if not len(items.grams) or len(s.data) < items.q:
         return []
-    data = fold(s.data)
-    grams = _grams(data)
+    data, offsets, origin = _shortened(fold(s.data), s.offsets, 2 * items.reach)
+    out = _find(Slice(s.ids, data, offsets), items)
+    if origin is None:
+        return out
+    moved = []
+    for t, i, start, end, edits in out:
+        first = int(origin[start + offsets[t]] - s.offsets[t]) if end > start else start
+        moved.append((t, i, first, first + end - start, edits))
+    return moved
+
+
+def _find(s: Slice, items: Items) -> list[tuple[int, int, int, int, int]]:
+    data = s.data
+    grams = _grams(data, items.q)
     at = np.flatnonzero(items.filter[(grams * _SPREAD) >> np.uint64(64 - _FILTER_BITS)])
     slot = np.minimum(np.searchsorted(items.grams, grams[at]), len(items.grams) - 1)
     same = items.grams[slot] == grams[at]
     at, slot = at[same], slot[same]
     owner = s.owner(at)
-    inside = at + Q <= s.offsets[owner + 1]
+    inside = at + items.q <= s.offsets[owner + 1]
     at, slot, owner = at[inside], slot[inside], owner[inside]
-    if not len(at):
-        return []
+    found = {place for w in _windows(at, items.count[slot], items.reach) for place in _bands(s, items, at[w], slot[w], owner[w])}
+    return _aligned(s, items, sorted(found))
+
+
+def _bands(s: Slice, items: Items, at: np.ndarray, slot: np.ndarray, owner: np.ndarray) -> list[tuple[int, int, int]]:
+    """(text index, item index, first diagonal) of the bands in which a text and an item share enough q-grams."""
     low, count = items.first[slot], items.count[slot]
     entry = np.repeat(low - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
     item, place, text = items.item[entry], items.place[entry], np.repeat(owner, count)
@@ -134,8 +187,13 @@ def find(s: Slice, items: Items) -> list[tuple[int, int, int, int, int]]:
         starts = band[rows] * items.width[item[rows]] - base - shift * half[rows]
         found += zip(text[rows].tolist(), item[rows].tolist(), starts.tolist(), strict=True)
 
-    out: list[tuple[int, int, int, int, int]] = []
-    for t, i, start in sorted(found):
+    return found
+
+
+def _aligned(s: Slice, items: Items, found: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, int]]:
+    """The bands that hold their item with few enough edits, with its exact place."""
+    data, out = s.data, []
+    for t, i, start in found:
         most, wanted = int(items.edits[i]), items.texts[i]
         low_end, high_end = int(s.offsets[t]), int(s.offsets[t + 1])
         if out and out[-1][:2] == (t, i) and start < out[-1][3] + low_end - len(wanted) // 2:
@@ -153,16 +211,15 @@ def find(s: Slice, items: Items) -> list[tuple[int, int, int, int, int]]:
 def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", item_id: str = "item_id", text: str = "text") -> DataFrame:
     """One row for each place where a document holds a benchmark item: ids, byte range and edits.
 
-    Case is ignored.  An item may differ by a tenth of its length in edits, fewer if
-    it is short; items under ``Q + LEAST_SHARED - 1`` bytes and null texts match
-    nothing.  The items travel to the tasks in blocks of at most ``BLOCK_BYTES``, with
+    Case is ignored.  An item may differ by a tenth of its length in edits.  Items under
+    ``SHORT_Q`` bytes are no more than a word and match nothing, as do null texts.  The items travel to the tasks in blocks of at most ``BLOCK_BYTES``, with
     one pass over the documents for each block.
     """
     schema = T.StructType(
         [T.StructField("doc", documents.schema[id_column].dataType), T.StructField("item", benchmark.schema[item_id].dataType)]
         + [T.StructField(n, T.LongType()) for n in ("start", "end", "edits")]
     )
-    usable = benchmark.where(F.octet_length(text) >= Q + LEAST_SHARED - 1).select(F.col(item_id).alias("i"), F.col(text).cast("binary").alias("t")).distinct()
+    usable = benchmark.where(F.octet_length(text) >= SHORT_Q).select(F.col(item_id).alias("i"), F.col(text).cast("binary").alias("t")).distinct()
     total = usable.agg(F.sum(F.octet_length("t"))).first()[0] or 0
     blocks = 1 + 2 * total // BLOCK_BYTES if total > BLOCK_BYTES else 1
 
@@ -171,9 +228,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
         ids, texts = [r["i"] for r in rows], [fold(np.frombuffer(bytes(r["t"]), np.uint8)) for r in rows]
 
         def run(batches):
-            items = Items(ids, texts)
+            short = [k for k, t in enumerate(texts) if len(t) < SHORT_BYTES]
+            long = [k for k, t in enumerate(texts) if len(t) >= SHORT_BYTES]
+            groups = [(Items([ids[k] for k in some], [texts[k] for k in some], q), some) for some, q in ((long, Q), (short, SHORT_Q)) if some]
             for batch, s in ((b, s) for b in batches for s in batch_slices(b, "text")):
-                if hits := find(s, items):
+                if hits := [(t, some[i], *rest) for items, some in groups for t, i, *rest in find(s, items)]:
                     t, i, *rest = zip(*hits, strict=True)
                     columns = [batch.column("doc").take(pa.array(s.ids[list(t)])), pa.array([ids[k] for k in i]), *(pa.array(c, pa.int64()) for c in rest)]
                     yield pa.RecordBatch.from_arrays([c.cast(f) for c, f in zip(columns, types, strict=True)], schema.names)

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -31,7 +33,6 @@ _FOLD = str.maketrans(LOOK_ALIKES | DIGITS)
 EXCEPTIONS = ("trash can", "trash bin", "pond scum", "clown fish", "sore loser award", "idiot proof", "oxy moron")
 
 MAX_LABELLED = 20_000
-MAX_STEMS = 20_000
 STEM_LENGTHS = range(4, 9)
 
 
@@ -72,7 +73,10 @@ def hits(text: str, automaton: ahocorasick.Automaton) -> float:
         if (start and text[start - 1].isalnum()) or (not stem and end < len(text) and text[end].isalnum()):
             continue
         (excused if weight is None else matches).append((start, end, weight))
-    return sum(w for a, b, w in matches if not any(x <= a and b <= y for x, y, _ in excused))
+    # A phrase covers a hit if, of those that start no later than it, one ends no earlier.
+    excused.sort()
+    starts, ends = [x for x, _, _ in excused], [0, *accumulate((y for _, y, _ in excused), max)]
+    return sum(w for a, b, w in matches if ends[bisect_right(starts, a)] < b)
 
 
 def features(text: str, automaton: ahocorasick.Automaton) -> tuple[float, float, float]:
@@ -119,7 +123,8 @@ def fit_toxicity(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS)
 
     A word, or a stem of a word, enters the lexicon when toxic texts have it far
     more often than others (the log ratio less two standard errors is above one)
-    and at least one toxic text in a hundred has it.  Without both classes the
+    and at least one toxic text in a hundred has it, so there are at most a hundred times
+    as many entries as a toxic text has words and stems on average.  Without both classes the
     lexicon is empty.
     """
     rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("toxic IS NOT NULL").persist()
@@ -135,7 +140,7 @@ def fit_toxicity(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS)
             .where(F.col("bad") >= max(3, sizes[1] / 100))
             .withColumn("weight", F.log(a / sizes[1]) - F.log(b / sizes[0]))
             .where(F.col("weight") - 2 * F.sqrt(1 / a + 1 / b) > 1)
-            .orderBy(F.desc("bad"), "word").limit(MAX_STEMS).collect()
+            .collect()
         )
         model = ToxicityModel(_plainest({r["word"]: (r["bad"], float(r["weight"])) for r in found}), exceptions=exceptions)
 

@@ -10,6 +10,7 @@ import pytest
 from cartwright.llm import backoff, leaks, pieces, quality, toxicity
 from cartwright.llm.queries import piece_model
 from cartwright.llm.tables import with_text_struct
+from cartwright.llm.vectors import Slice
 from tests.llm.rows import documents, empty, prose
 from tests.llm.test_copies import LOWER, WORD
 
@@ -112,3 +113,43 @@ def test_backoff(spark, order):
         assert r.n_words == len(w) and abs(r.log_score - sum(score(w, k) for k in range(len(w)))) < 1e-6 * (1 + len(w))
         assert (r.mean_log_score is None) == (not w)
     assert backoff.backoff_scores(empty(spark)).count() == 0
+
+
+def places(item: bytes, text: bytes, most: int) -> bool:
+    """Whether a stretch of ``text`` turns into ``item`` with at most ``most`` edits, by the full table."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        new = [i]
+        for j, b in enumerate(text, 1):
+            new.append(min(row[j - 1] + (a != b), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row) <= most
+
+
+def test_leaks_equal_brute_force(spark):
+    draw = np.random.default_rng(4)
+    # Few letters and runs of dashes make chance matches and repeated q-grams likely.
+    line = lambda n: "".join(draw.choice(list("abcd"), n)) if draw.random() < 0.7 else "-" * n
+    items = [line(int(n)) + line(int(n) // 2) for n in draw.integers(4, 60, 25)] + ["abcde", "abcd", "-" * 60]
+    texts = []
+    for _ in range(60):
+        inside = list(items[draw.integers(len(items))])
+        for _ in range(draw.integers(0, 1 + len(inside) // 8)):
+            inside[draw.integers(len(inside))] = ["", "x", "xy"][draw.integers(3)]
+        texts.append(line(20) + "".join(inside) + line(30))
+    texts += ["-" * 900 + items[0] + "-" * 700, "-" * 40, ""]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = leaks.find_leaks(df, spark.createDataFrame(list(enumerate(items)), "item_id int, text string"))
+    got = {(r.doc_id, r.item_id) for r in found.collect()}
+    want = {(d, i) for d, t in enumerate(texts) for i, x in enumerate(items) if len(x) >= 5 and places(x.encode(), t.encode(), len(x) // 10)}
+    assert got == want
+
+
+def test_long_runs_and_many_phrases_are_quick():
+    item = "-" * 120
+    items = leaks.Items([0], [np.frombuffer(item.encode(), np.uint8)])
+    text = np.frombuffer(b"x" + b"-" * 3_000_000 + b"y", np.uint8)
+    found = leaks.find(Slice(np.array([0]), text, np.array([0, len(text)])), items)
+    assert found and all(text[a:b].tobytes().strip(b"-") in (b"", b"x", b"y") for _, _, a, b, _ in found)
+    automaton = toxicity.ToxicityModel({"trash": 1.0}).automaton()
+    assert toxicity.hits("trash can, trash " * 100_000, automaton) == 100_000
