@@ -51,16 +51,17 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0) ->
     """Write rows (capture_id, url, captured_at, payload) as gzipped WARC files under ``path``.
 
     Of captures with equal payloads of at least ``least_revisit_bytes``, the one with
-    the largest id is stored.  A null payload is an empty one.  A null time is written
+    the largest id is stored.  A capture may lack an id, or share it with others.  A null payload is an empty one.  A null time is written
     as the epoch.  Control characters in a URL are percent-encoded.
     """
     rows = pages.select("capture_id", "url", "captured_at", F.coalesce("payload", F.lit("")).alias("payload"))
-    sized = rows.select("capture_id", F.octet_length("payload").alias("n"), base32_sha1(F.col("payload")).alias("digest"))
+    rows = rows.withColumn("digest", base32_sha1(F.col("payload")))
+    sized = rows.select("capture_id", F.octet_length("payload").alias("n"), "digest")
     digests = written(sized, "capture-digests").where(F.col("n") >= least_revisit_bytes)
     stored = digests.groupBy("digest").agg(F.max("capture_id").alias("refers_to"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    revisits = digests.join(stored, "digest").where("capture_id < refers_to").select("capture_id", "refers_to").distinct()
+    revisits = digests.join(stored, "digest").where("capture_id < refers_to").select("capture_id", "digest", "refers_to").distinct()
     # Written first, so that the join below knows its size and moves payloads only if it is large.
-    joined = rows.join(written(revisits, "capture-revisits"), "capture_id", "left")
+    joined = rows.join(written(revisits, "capture-revisits"), ["capture_id", "digest"], "left")
 
     payload = F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise("")
     http = F.concat(
@@ -77,13 +78,13 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0) ->
     ).otherwise("")
     record = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(F.col("refers_to").isNull(), "response").otherwise("revisit"),
-        F.lit("\r\nWARC-Record-ID: <" + _ID), F.col("capture_id").cast("string"),
+        F.lit("\r\nWARC-Record-ID: <" + _ID), F.coalesce(F.col("capture_id").cast("string"), F.lit("")),
         F.lit(">\r\nWARC-Date: "),
         F.date_format(F.to_utc_timestamp(F.coalesce("captured_at", F.timestamp_seconds(F.lit(0))), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.lit("\r\nWARC-Target-URI: "), safe_url,
         F.lit("\r\nX-URL-Key: "), F.regexp_replace(url_key(F.col("url")), "[\r\n]", ""),
         F.lit("\r\n"), revisit,
-        F.lit("WARC-Payload-Digest: sha1:"), base32_sha1(F.col("payload")),
+        F.lit("WARC-Payload-Digest: sha1:"), F.col("digest"),
         F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "),
         F.octet_length("http").cast("string"), F.lit(RECORD_END), F.col("http"),
     )
@@ -114,7 +115,7 @@ def _records(archive: str, content: bytes) -> Iterator[tuple]:
         digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
         if head["WARC-Type"] == "response" and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
             raise ValueError(f"{archive}: damaged payload at byte {offset}")
-        number = lambda name: int(head[name].strip("<>").removeprefix(_ID)) if name in head else None
+        number = lambda name: int(n) if (n := head.get(name, "").strip("<>").removeprefix(_ID)) else None
         yield (
             head["X-URL-Key"], head["WARC-Date"], number("WARC-Record-ID"), length, digest,
             head["WARC-Type"], number("WARC-Refers-To"), archive, offset,
@@ -184,12 +185,13 @@ def merge_runs(index: DataFrame) -> DataFrame:
         for batch in batches:
             columns = batch.schema
             keys = zip(*(batch.column(c).to_pylist() for c in order), strict=True)
-            for key, archive, row in zip(keys, batch.column("archive").to_pylist(), batch.to_pylist(), strict=True):
-                runs[archive].append((key, row["offset"], tuple(row.values())))
+            for (url, time, capture), archive, row in zip(keys, batch.column("archive").to_pylist(), batch.to_pylist(), strict=True):
+                # Missing ids come first, as in Spark's order; no two rows share archive and offset.
+                runs[archive].append(((url, time, capture is not None, capture or 0), archive, row["offset"], tuple(row.values())))
         if not runs:
             return
         # A run's rows come in order but for pieces that the shuffle swapped; sorting ordered rows takes one pass.
-        merged = [row[2] for row in LoserTree([sorted(runs[a], key=lambda r: r[:2]) for a in sorted(runs)])]
+        merged = [row[3] for row in LoserTree([sorted(runs[a], key=lambda r: r[:3]) for a in sorted(runs)])]
         for first in range(0, len(merged), 10_000):
             part = zip(*merged[first : first + 10_000], strict=True)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(part, columns, strict=True)], schema=columns)
