@@ -61,6 +61,12 @@ def matching_rule(host: Column, path: Column, rules: list[HostRule]) -> Column:
     return found
 
 
+def _unruled(url: Column, rules: list[HostRule]) -> Column:
+    """``url`` less its host and any rule's path, so that models trained on verdicts do not just learn the rules."""
+    paths = "|".join(rf"\Q{path}\E" for path in sorted({r.path for r in rules}, key=len, reverse=True))
+    return F.regexp_replace(url, rf"(?s)^(.*?://)[^/?#]*(?:{paths})?", "$1")
+
+
 def _codes(url: Column) -> Column:
     """A code of three character classes for each character of a URL, in order."""
     folded = F.regexp_replace(F.regexp_replace(F.lower(url), "[0-9]", "0"), r"[^a-z0./-]", "_")
@@ -113,7 +119,8 @@ def fit_urls(labelled: DataFrame) -> UrlModel:
     """Learn from all rows (url, accepted); a fifth of the URLs, drawn by hash, only calibrates.
 
     The threshold is the one with the least sum of both classes' error rates.
-    Rows with a null are left out.  If a class is missing, nothing is rejected.
+    Rows with a null are left out.  If a class is missing, or the
+    models cannot tell the classes of the unseen URLs apart, nothing is rejected.
     """
     rows = labelled.where("url IS NOT NULL AND accepted IS NOT NULL")
     held = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_SHARE)) == 0
@@ -132,20 +139,24 @@ def fit_urls(labelled: DataFrame) -> UrlModel:
         return UrlModel(ratios, float("inf"))
     errors = lambda t: sum(b["good"] for b in bins if b["bin"] > t) / good + sum(b["bad"] for b in bins if b["bin"] <= t) / bad
     best = min((b["bin"] for b in bins), key=lambda t: (errors(t), t))
+    # By chance alone, both rates add up to about one; three standard errors tell a real difference.
+    if errors(best) > 1 - 3 * (0.25 / good + 0.25 / bad) ** 0.5:
+        return UrlModel(ratios, float("inf"))
     return UrlModel(ratios, (best + 0.5) * 4 / BINS)
 
 
 def judge_urls(pages: DataFrame, rules: list[HostRule], id_column: str = "page_id", url: str = "url") -> DataFrame:
     """Host, path, fitting rule, verdict and model score of every URL.
 
-    The URLs that a rule decides teach the models, which then decide the rest.
+    The URLs that a rule decides teach the models, which then decide the rest.  They
+    learn without the part of a URL that rules read.
     A URL without ``://`` has an empty host and path, so only the models judge it.
     A null URL has too, and scores 0.
     """
     text = F.coalesce(F.col(url), F.lit("")).alias("url")
     parts = pages.select(F.col(id_column), text, host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     judged = parts.withColumn("hit", matching_rule(F.col("host"), F.col("path"), rules))
-    model = fit_urls(judged.where("hit IS NOT NULL").select("url", (F.col("hit.verdict") == "allow").alias("accepted")))
+    model = fit_urls(judged.where("hit IS NOT NULL").select(_unruled(F.col("url"), rules).alias("url"), (F.col("hit.verdict") == "allow").alias("accepted")))
     scored = judged.withColumn("score", model.score(F.col("url")))
     by_model = F.when(F.col("score") > model.threshold, "block").otherwise("allow")
     return scored.select(

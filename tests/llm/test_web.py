@@ -25,6 +25,18 @@ def test_archives_and_merged_index(spark, scratch_dir):
     assert keys == sorted(keys)
 
 
+def test_captures_that_share_or_lack_an_id(spark, scratch_dir):
+    rows = [(1, "one"), (1, "two"), (2, "one"), (3, "two"), (None, "one"), (None, "three"), (3, "two")]
+    df = spark.createDataFrame(rows, "capture_id long, payload string").selectExpr("*", "'http://a.b/' url", "timestamp_seconds(0) captured_at")
+    index = captures.archive_index(df, f"{scratch_dir}/warc").collect()
+    digest = {base64.b32encode(hashlib.sha1(p.encode()).digest()).decode(): p for _, p in rows}
+    got = sorted((r.capture_id or 0, digest[r.payload_digest], r.record_type, r.refers_to or 0) for r in index)
+    assert got == [
+        (0, "one", "response", 0), (0, "three", "response", 0), (1, "one", "revisit", 2), (1, "two", "revisit", 3),
+        (2, "one", "response", 0), (3, "two", "response", 0), (3, "two", "response", 0),
+    ]
+
+
 def test_loser_tree_merges_any_runs():
     draw = random.Random(3)
     for k in (0, 1, 2, 3, 7, 16):
@@ -42,6 +54,13 @@ def test_rules_and_url_models(spark):
     assert [(got[k].host, got[k].path, got[k].rule) for k in (202, 203, 204)] == [("", "", None), ("x.com", "", None), ("", "", None)]
 
 
+def test_url_models_do_not_learn_the_rules(spark):
+    rules = [urls.HostRule("allow", "com", "/"), urls.HostRule("block", "net", "/es/")]
+    pages = [(k, f"http://a.{['com', 'net'][k % 2]}/es/{k * 7919 % 1000}") for k in range(400)] + [(500 + k, f"http://b.net/fr/{k}") for k in range(20)]
+    got = urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), rules).collect()
+    assert {r.verdict for r in got if r.page_id >= 500} == {"allow"}
+
+
 def test_url_models_read_queries_and_fragments(spark):
     rules = [urls.HostRule("allow", "good.com", "/"), urls.HostRule("block", "bad.com", "/")]
     pages = [(k, f"http://good.com/index.php?cat=garden{k}") for k in range(80)] + [(100 + k, f"http://bad.com/index.php?cat=casino{k}") for k in range(80)]
