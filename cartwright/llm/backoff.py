@@ -83,7 +83,7 @@ def _totals(table: pa.Table) -> pa.Table:
 
 
 def backoff_scores(
-    documents: DataFrame, order: int = 2, least: int = 2, discount: float = 0.4, id_column: str = "doc_id", text: str = "text"
+    documents: DataFrame, order: int = 3, least: int = 2, discount: float = 0.4, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Each row's id, number of words, summed log score and ``mean_log_score`` per word.
 
