@@ -64,7 +64,8 @@ def _request(buckets: int, order: int, key_bits: int):
         keys, _ = _block_grams(documents["text"], order, key_bits)
         found, bucket, count = _table(keys, buckets)
         block = documents["block"][0].as_py()
-        # Keys ascend in a bucket, so their gaps need fewer bytes.
+        # A bucket's keys leave one remainder, so their quotients tell them apart; these ascend, so their gaps need fewer bytes.
+        found = found // np.uint64(buckets)
         rows = [(b, block, pack(np.diff(found[i], prepend=np.uint64(0))), pack(count[i].astype(np.int32))) for b, i in dealt_out(bucket)]
         return pa.Table.from_batches([batch_of(rows, ["bucket", "block", "gaps", "counts"], [pa.int32(), pa.int32(), pa.binary(), pa.binary()])])
 
