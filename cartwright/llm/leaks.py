@@ -102,7 +102,10 @@ def align(item: np.ndarray, region: np.ndarray, most: int) -> tuple[int, int]:
 
 def _shortened(data: np.ndarray, offsets: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
     """Texts with runs of one byte cut to ``most``, their offsets, and where each byte left was (None: nothing cut)."""
-    edges = np.union1d(np.flatnonzero(data[1:] != data[:-1]) + 1, offsets)
+    new = np.ones(len(data) + 1, bool)
+    new[1:-1] = data[1:] != data[:-1]
+    new[offsets] = True
+    edges = np.flatnonzero(new)
     sizes = np.diff(edges)
     long = np.flatnonzero(sizes > most)
     if not len(long):
