@@ -115,6 +115,13 @@ def test_backoff(spark, order):
     assert backoff.backoff_scores(empty(spark)).count() == 0
 
 
+def test_keys_are_as_wide_as_the_corpus_asks():
+    for n in (60_000_000, 400_000_000, 2_000_000_000):
+        width = 2 ** backoff._key_bits(n)
+        assert n * n / 2 / 4 <= width <= n * n
+    assert backoff._key_bits(0) == 48
+
+
 def places(item: bytes, text: bytes, most: int) -> bool:
     """Whether a stretch of ``text`` turns into ``item`` with at most ``most`` edits, by the full table."""
     row = [0] * (len(text) + 1)
