@@ -62,6 +62,27 @@ def test_groups_near_the_threshold(spark):
     assert got == groups(list(enumerate(texts)))
 
 
+def test_edited_copies_just_too_far_apart_are_not_paired(spark, monkeypatch):
+    words = [f"w{i}" for i in range(210)]
+    edited = lambda places: " ".join(f"x{i}" if i % 10 == 5 and i // 10 in places else w for i, w in enumerate(words))
+    near = [{i, j} for i in range(10) for j in range(i + 1)]
+    # Any two of these sets have two places in common, and none is among those above.
+    far = [{10 + (i + r) % 11 for r in (1, 3, 4, 5, 9)} for i in range(11)]
+    texts = list(enumerate(map(edited, [set(), *near, *far])))
+    compared, crossing = [], similar._crossing
+
+    def counted(*args):
+        pairs = crossing(*args)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(similar, "_crossing", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar.similar_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert got == groups(texts)
+    assert len({c for _, c in got.values()}) == 1 + len(far)
+    assert compared[0] < len(near)
+
+
 def cut(rows, width):
     """Text left of each row, removing strings of ``width`` bytes that a smaller id has."""
     first = {}
