@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartwright.schemas import CART_TOPIC, MESSAGE, SHIPPING_TOPIC
 from cartwright.sources.topics import read_topic_stream
-from cartwright.streaming import live
+from cartwright.streaming import by_day, live
 
 DAY = datetime(2026, 5, 1, 10, tzinfo=timezone.utc)
 
@@ -67,6 +67,26 @@ def test_old_records_find_their_partner(spark, scratch_dir, carts):
     assert sorted(r.cardId for r in spark.read.parquet(out).collect()) == ["c0", "c1"]
 
 
+def test_partners_meet_across_midnight_and_leave_no_state(spark, scratch_dir):
+    # Made-up records from 23:50 and 00:10, the older one last; others are over an hour or days away.
+    carts = _stream(spark, scratch_dir, CART_TOPIC, [[_cart(0, 0, hours=14, minutes=10), _cart(1, 1)], [_cart(2, 2, days=5)], [_cart(3, 3, hours=13, minutes=50)]])
+    shipments = _stream(spark, scratch_dir, SHIPPING_TOPIC, [[_address(3, 0, hours=14, minutes=10), _address(1, 1, minutes=61)], [_address(0, 2, hours=13, minutes=50)], [_address(2, 3)]])
+    out = f"{scratch_dir}/out"
+    q = live.start_cart_shipping_join(carts, shipments, out, f"{scratch_dir}/ck", available_now=True)
+    q.awaitTermination()
+    assert sorted((r.cardId, r.cart_offset, r.ship_offset) for r in live.read_cart_shipping_pairs(spark, out).collect()) == [("c0", 0, 2), ("c3", 3, 0)]
+    assert not any(p.stateOperators for p in q.recentProgress)
+
+
+def test_a_join_reads_only_the_days_in_reach(spark, scratch_dir):
+    records = spark.createDataFrame([(n, DAY + timedelta(days=n)) for n in range(10)], "n INT, time TIMESTAMP")
+    by_day.keep_days(records, f"{scratch_dir}/log", 0)
+    days = by_day.days_within(records.where("n = 4"), "10 hours")
+    found = by_day.read_days(spark, f"{scratch_dir}/log", "n INT, time TIMESTAMP", days, 0)
+    assert sorted(r.n for r in found.collect()) == [3, 4, 5] and len(found.inputFiles()) == 3
+    assert by_day.read_days(spark, f"{scratch_dir}/log", "n INT, time TIMESTAMP", days, -1).isEmpty()
+
+
 def test_resends_are_dropped_days_later(spark, scratch_dir, monkeypatch):
     # Records arrive when they are stamped.
     monkeypatch.setattr(F, "current_timestamp", lambda: F.col("timestamp"))
