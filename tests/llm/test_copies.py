@@ -4,9 +4,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cartwright.llm import repeats, similar
+from cartwright.llm import repeats, similar, tables
 from tests.llm.rows import documents, empty
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -121,3 +122,15 @@ def test_null_ids_and_empty_tables(spark):
     assert {(r.doc_id, r.component_id) for r in similar.similar_groups(df).collect()} == {(None, None), (5, 5)}
     for fn in (repeats.without_repeats, similar.one_of_each, similar.similar_groups):
         assert fn(empty(spark)).count() == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["n"])
+
+    texts = spark.range(0, 400, 1, 1).selectExpr("repeat(cast(id % 10 as string), 100000) AS text")
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    largest = max(r.n for r in tables.written(texts.mapInArrow(sizes, "n long"), "batch-sizes").collect())
+    assert largest <= 1.1 * tables.BATCH_BYTES
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
