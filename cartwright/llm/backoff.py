Language scores: look each n-gram up once per block (op2_language_scores)

Symptom: Scoring a corpus took far more Python CPU per GB than counting its n-grams did.
Evidence: The scoring stage took 257 of 365 task seconds on 0.51 GB. On one block, 2.2 of about 3.5 s were a binary search in millions of keys, once for every word and order, in text order.
Fix: Each block looks up its distinct n-grams once, in ascending order, and hands the totals back to the words. Buckets are kept in the smallest integer type, which numpy sorts faster.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 806 -> 529 s, shuffle 2.27 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 8093 -> 4508 s, shuffle 25.30 -> 25.30 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 287 -> 260 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -53,12 +53,21 @@ def _block_grams(texts: pa.ChunkedArray, order: int, key_bits: int) -> tuple[np.
 
 
 def _table(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's distinct keys by bucket and value, their buckets and counts; the first entry counts all words."""
+    """A block's distinct keys in ascending order, their buckets and counts; the first entry counts all words."""
     found, count = np.unique(keys[keys != ~np.uint64(0)], return_counts=True)
     found, count = np.append(ANY_WORD, found), np.append(keys.shape[1], count)
-    bucket = (found % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    return found[order], bucket[order], count[order]
+    # In the smallest type that holds them, since numpy sorts 16-bit numbers in linear time.
+    return found, (found % np.uint64(buckets)).astype(np.min_scalar_type(buckets)), count
+
+
+def _counts(keys: np.ndarray, found: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The total of each key, given all keys in ascending order; 0 where a text is too short.
+
+    Each distinct key is looked up once and in order: a search for every word at random would take several times as long.
+    """
+    distinct, which = np.unique(keys, return_inverse=True)
+    slot = np.minimum(np.searchsorted(found, distinct), len(found) - 1)
+    return np.where(distinct == ~np.uint64(0), 0, totals[slot])[which]
 
 
 _REQUESTS = "bucket int, block int, gaps binary, counts binary"
@@ -111,10 +120,10 @@ def backoff_scores(
     def score(block: pa.Table, answer: pa.Table) -> pa.Table:
         keys, owner = _block_grams(block["text"], order, key_bits)
         found, bucket, _ = _table(keys, blocks)
-        totals = unpack(answer.sort_by("bucket")["totals"], np.int64)
-        by_key = np.argsort(found)
-        found, totals = found[by_key], totals[by_key]
-        count = np.where(keys == ~np.uint64(0), 0, totals[np.minimum(np.searchsorted(found, keys), len(found) - 1)])
+        # Answers come by bucket, and within a bucket by key.
+        totals = np.empty(len(found), np.int64)
+        totals[np.concatenate([i for _, i in dealt_out(bucket)])] = unpack(answer.sort_by("bucket")["totals"], np.int64)
+        count = [_counts(k, found, totals) for k in keys]
         value = np.log(np.maximum(count[0], 1) / max(1, totals[0])) + (order - 1) * np.log(discount)
         for n in range(2, order + 1):
             before = np.append(1, count[n - 2][:-1])[: len(value)]

@@ -115,6 +115,15 @@ def test_backoff(spark, order):
     assert backoff.backoff_scores(empty(spark)).count() == 0
 
 
+def test_each_ngram_is_looked_up_once_and_in_order(monkeypatch):
+    searched, search = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda a, v: searched.append(v) or search(a, v))
+    missing = ~np.uint64(0)
+    counts = backoff._counts(np.array([7, 3, missing, 7, 3, 9], np.uint64), np.array([0, 3, 7, 9], np.uint64), np.array([50, 20, 30, 1]))
+    assert counts.tolist() == [30, 20, 0, 30, 20, 1]
+    assert [v.tolist() for v in searched] == [[3, 7, 9, int(missing)]]
+
+
 def test_keys_are_as_wide_as_the_corpus_asks():
     for n in (60_000_000, 400_000_000, 2_000_000_000):
         width = 2 ** backoff._key_bits(n)
