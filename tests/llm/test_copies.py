@@ -101,6 +101,16 @@ def cut(rows, width):
     return out
 
 
+def test_suffixes_are_sorted_no_further_than_they_are_alike(monkeypatch):
+    sorted_at_once, sort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: sorted_at_once.append(len(keys[0])) or sort(keys))
+    text = "".join(f"{k:08d}" for k in range(500)) + "the same long phrase" * 2
+    starts = np.array([*range(0, 3200, 8), 4000, 4020])
+    owners = repeats.suffix_owners(np.frombuffer(text.encode(), np.uint8), starts, np.arange(402)[::-1].copy(), 20)
+    assert owners.tolist() == [*range(401, 1, -1), 0, 0]
+    assert sorted_at_once == [402, 2, 2]
+
+
 @pytest.mark.parametrize("hot", [repeats.HOT_BLOCKS, 2])
 @pytest.mark.parametrize("width", [12, 50])
 def test_repeats(spark, monkeypatch, hot, width):
