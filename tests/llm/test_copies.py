@@ -84,6 +84,22 @@ def test_edited_copies_just_too_far_apart_are_not_paired(spark, monkeypatch):
     assert compared[0] < len(near)
 
 
+def test_members_meet_only_clusters_that_can_hold_a_similar_set(spark):
+    draw = np.random.default_rng(3)
+    fresh = lambda n: draw.integers(0, 1 << 64, n, np.uint64)
+    shared = fresh(70)
+    sets = [np.append(shared, fresh(30)) for _ in range(10)]
+    for k, changed in ((0, 2), (5, 4), (11, 2)):
+        sets.append(np.append(sets[k][changed:], fresh(changed)))
+    parities = similar._parities(np.concatenate(sets), np.repeat(np.arange(13), 100), 13).tolist()
+    centre = [*range(11), 5, 12]
+    placed = [(1, centre[i], i, 100, 200, 400, True, True, parities[i]) for i in range(13)]
+    placed = spark.createDataFrame(placed, "flock long, centre long, id long, size int, reach long, most int, probes boolean, found boolean, odd array<long>")
+    close = [(1, a, b, 200, 0) for a in set(centre) for b in set(centre) - {a}]
+    close = spark.createDataFrame(close, "flock long, centre long, other_centre long, other_reach long, apart long")
+    assert {(r.a, r.other_centre) for r in similar._reaching(placed, close).collect()} == {(0, 10), (10, 0), (5, 12), (11, 12), (12, 5)}
+
+
 def cut(rows, width):
     """Text left of each row, removing strings of ``width`` bytes that a smaller id has."""
     first = {}
